@@ -10,6 +10,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.plans import reports
 from vitrine.plans import warehouse as wh
 from vitrine.plans.warehouse import Calendar, Staging, Warehouse
 
@@ -70,3 +71,53 @@ def typed_order_items(spark: SparkSession, folder: str) -> DataFrame:
 def latest_order_per_person(spark: SparkSession, folder: str) -> DataFrame:
     stg = staging(spark, folder)
     return wh.latest_order_per_person(stg.orders, stg.customers)
+
+
+# --- reports ----------------------------------------------------------------------------------
+
+
+def _report(fn):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(warehouse(spark, folder))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+total_sales = _report(reports.total_sales)
+confirmed_sales = _report(reports.confirmed_sales)
+sales_at_risk = _report(reports.sales_at_risk)
+order_status_rates = _report(reports.order_status_rates)
+average_ticket = _report(reports.average_ticket)
+executive_summary = _report(reports.executive_summary)
+sales_by_category = _report(reports.sales_by_category)
+top_category_share = _report(reports.top_category_share)
+top_products = _report(reports.top_products)
+top_customers = _report(reports.top_customers)
+sales_by_geography = _report(reports.sales_by_geography)
+sales_by_city = _report(reports.sales_by_city)
+freight_ratio = _report(reports.freight_ratio)
+freight_ratio_by_state = _report(reports.freight_ratio_by_state)
+sales_by_seller = _report(reports.sales_by_seller)
+risk_concentration_by_category = _report(reports.risk_concentration_by_category)
+risk_concentration_by_seller = _report(reports.risk_concentration_by_seller)
+sales_trend = _report(reports.sales_trend)
+time_intelligence = _report(reports.time_intelligence)
+seasonality = _report(reports.seasonality)
+monthly_sales_by_state = _report(reports.monthly_sales_by_state)
+category_month_sales = _report(reports.category_month_sales)
+approx_buyers_by_month = _report(reports.approx_buyers_by_month)
+payments_by_type = _report(reports.payments_by_type)
+payments_by_installments = _report(reports.payments_by_installments)
+payment_mix_by_month = _report(reports.payment_mix_by_month)
+sales_vs_payments = _report(reports.sales_vs_payments)
+
+
+def slice_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and payment measures side by side per customer state and year, over all rows."""
+    return reports.slice_measures(
+        warehouse(spark, folder),
+        ["total_sales", "n_orders", "n_payments", "total_value"],
+        ["customer_state", "year"],
+    )

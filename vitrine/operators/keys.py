@@ -64,4 +64,6 @@ def competition_rank(df: DataFrame, value: str, name: str, descending: bool = Tr
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     positioned = add_surrogate_key(df.select(value), "__pos", [order])
     first = positioned.groupBy(value).agg(F.min("__pos").cast("int").alias(name))
-    return df.join(first, df[value].eqNullSafe(first[value]), "left").drop(first[value])
+    first = first.withColumnRenamed(value, "__value")
+    joined = df.join(first, df[value].eqNullSafe(first["__value"]), "left")
+    return joined.select(*[df[c] for c in df.columns], F.col(name))
