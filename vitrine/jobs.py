@@ -10,9 +10,11 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans import reports
+from vitrine.plans import profiling, quality, reports
 from vitrine.plans import warehouse as wh
 from vitrine.plans.warehouse import Calendar, Staging, Warehouse
+from vitrine.schemas import STAGING_EXPORT_NAMES
+from vitrine.session import scratch_path
 
 _LOCK = threading.Lock()
 _BUILT: dict[tuple, Warehouse] = {}
@@ -121,3 +123,76 @@ def slice_measures(spark: SparkSession, folder: str) -> DataFrame:
         ["total_sales", "n_orders", "n_payments", "total_value"],
         ["customer_state", "year"],
     )
+
+
+# --- quality checks ---------------------------------------------------------------------------
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique(staging(spark, folder))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_foreign_keys(staging(spark, folder))
+
+
+def check_contract(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_contract(staging(spark, folder))
+
+
+def check_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_row_counts(staging(spark, folder), warehouse(spark, folder))
+
+
+def audit_fact_load(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.audit_fact_load(staging(spark, folder), warehouse(spark, folder))
+
+
+def category_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.category_coverage(staging(spark, folder))
+
+
+def grain_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.grain_profile(staging(spark, folder))
+
+
+def customer_identity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customer_identity_profile(staging(spark, folder))
+
+
+def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every check, store the findings table in the shared folder and return it."""
+    findings = quality.data_quality_report(staging(spark, folder), warehouse(spark, folder))
+    return quality.write_findings(findings, scratch_path(spark, "quality-findings"))
+
+
+# --- profiles ---------------------------------------------------------------------------------
+
+
+def _staged_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {STAGING_EXPORT_NAMES[t]: df for t, df in staging(spark, folder).tables().items()}
+
+
+def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_shape(_staged_tables(spark, folder))
+
+
+def profile_types(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_types(_staged_tables(spark, folder))
+
+
+def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_nulls(_staged_tables(spark, folder))
+
+
+def profile_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_distinct(_staged_tables(spark, folder))
+
+
+def profile_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_distinct_approx(_staged_tables(spark, folder))
+
+
+def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Geolocation export rows, each flagged when it repeats an identical row."""
+    return profiling.flag_duplicate_rows(staging(spark, folder).geolocation)
