@@ -14,7 +14,7 @@ from vitrine.plans import profiling, quality, reports
 from vitrine.plans import warehouse as wh
 from vitrine.plans.warehouse import Calendar, Staging, Warehouse
 from vitrine.schemas import STAGING_EXPORT_NAMES
-from vitrine.session import scratch_path
+from vitrine.session import scratch_path, shared_dir
 
 _LOCK = threading.Lock()
 _BUILT: dict[tuple, Warehouse] = {}
@@ -196,3 +196,32 @@ def profile_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
 def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Geolocation export rows, each flagged when it repeats an identical row."""
     return profiling.flag_duplicate_rows(staging(spark, folder).geolocation)
+
+
+# --- storage ----------------------------------------------------------------------------------
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse from ``folder``, check it and publish it below the shared folder,
+    replacing any earlier version there; report rows stored per table."""
+    from vitrine.sources.warehouse_store import publish_warehouse
+
+    return publish_warehouse(warehouse(spark, folder), scratch_path(spark, "warehouse"))
+
+
+def export_warehouse_jdbc(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the six warehouse tables to an in-process Derby database in 1,000-row batches.
+
+    The database lives in memory inside this Spark process: no server and no port.
+    """
+    from vitrine.sources.database import export_tables_jdbc
+
+    url = f"jdbc:derby:memory:{scratch_path(spark, 'db').rsplit('/', 1)[-1]};create=true"
+    return export_tables_jdbc(spark, warehouse(spark, folder).tables(), url, "warehouse")
+
+
+def create_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Declare both namespaces and the nine staging tables (stored below the shared folder)."""
+    from vitrine.sources.staging import create_staging_tables as create
+
+    return create(spark, shared_dir(spark) + "/vitrine-tables")

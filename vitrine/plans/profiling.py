@@ -144,3 +144,54 @@ def count_duplicate_rows(df: DataFrame) -> Column:
     """Rows that repeat an earlier identical row (NULL equal to NULL), as a scalar subquery."""
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__k"))
     return groups.select(F.coalesce(F.sum(F.col("__k") - 1), F.lit(0)).cast("bigint")).scalar()
+
+
+def profile_file(df: DataFrame, file_name: str) -> DataFrame:
+    """Profile of one file read with inferred types: one row per column.
+
+    Shape, NULL counts and the duplicate-row count come from aggregations; distinct counts from
+    the unpivoted (column, value) pairs, values compared in their text form.
+    """
+    cols = df.columns
+    spark = df.sparkSession
+    n_rows = df.select(F.count(F.lit(1))).scalar()
+    duplicates = count_duplicate_rows(df)
+    nulls = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
+    null_rows = nulls.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("null_count")) for i, c in enumerate(cols)])
+        )
+    )
+    text = df.select(*[F.col(f"`{c}`").cast("string").alias(f"v{i}") for i, c in enumerate(cols)])
+    pairs = text.unpivot([], [f"v{i}" for i in range(len(cols))], "pos", "value").where(F.col("value").isNotNull())
+    distinct = pairs.distinct().groupBy("pos").agg(F.count(F.lit(1)).alias("distinct_count"))
+    layout = spark.createDataFrame(
+        [(c, f"v{i}", f.dataType.simpleString()) for i, (c, f) in enumerate(zip(cols, df.schema.fields))],
+        "column_name string, pos string, inferred_type string",
+    )
+    return (
+        F.broadcast(layout)
+        .join(null_rows, "column_name", "left")
+        .join(distinct, "pos", "left")
+        .select(
+            F.lit(file_name).alias("file_name"),
+            n_rows.alias("n_rows"),
+            F.lit(len(cols)).alias("n_columns"),
+            "column_name",
+            "inferred_type",
+            F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
+            F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count"),
+            duplicates.alias("duplicate_rows"),
+        )
+    )
+
+
+def profile_folder(spark, folder: str) -> DataFrame:
+    """Profile every ``.csv`` file directly in ``folder``, labelled by file name."""
+    from vitrine.sources.files import discover_csv, read_csv_inferred
+
+    files = [(r.path, r.file_name) for r in discover_csv(spark, folder).select("path", "file_name").collect()]
+    frames = [profile_file(read_csv_inferred(spark, path), name) for path, name in files]
+    if not frames:
+        raise ValueError(f"no .csv files in {folder}")
+    return _union(frames)
