@@ -41,9 +41,24 @@ def discover_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "path string, file_name string, size_bytes bigint")
 
 
-def _reader(spark: SparkSession, multi_line: bool):
+def _first_path(path: str | list[str]) -> str:
+    return path if isinstance(path, str) else path[0]
+
+
+def records_end_with_lf(spark: SparkSession, path: str | list[str]) -> bool:
+    """True when the header line ends in a bare LF (not CR LF).
+
+    Such files are parsed with LF as the only record separator, so that a CR LF inside a quoted
+    value is kept byte for byte instead of being normalised.
+    """
+    first = spark.read.option("lineSep", "\n").text(_first_path(path)).limit(1).collect()
+    return bool(first) and not first[0][0].endswith("\r")
+
+
+def _reader(spark: SparkSession, multi_line: bool, lf_records: bool = False):
+    reader = spark.read.option("lineSep", "\n") if lf_records else spark.read
     return (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("multiLine", multi_line)
         .option("escape", '"')
         .option("encoding", "UTF-8")
@@ -72,11 +87,12 @@ def read_csv_raw(
     loses its extra fields.
     """
     header = header_of(spark, path, multi_line)
+    lf_records = records_end_with_lf(spark, path)
     unknown = [c for c in header if c not in layout.column_names]
     if unknown:
         raise LayoutError(f"{path}: columns not in {layout.name}: {unknown}")
     schema = ", ".join(f"`{c}` string" for c in header) + f", `{_EXTRA}` string"
-    raw = _reader(spark, multi_line).option("mode", "PERMISSIVE").option("enforceSchema", True).schema(schema).csv(path)
+    raw = _reader(spark, multi_line, lf_records).option("mode", "PERMISSIVE").option("enforceSchema", True).schema(schema).csv(path)
     extra = F.col(_EXTRA)
     if strict:
         guard = F.when(extra.isNotNull(), F.raise_error(F.lit(f"row with more fields than the header in {path}")))
@@ -96,7 +112,7 @@ def read_csv_inferred(spark: SparkSession, path: str | list[str], multi_line: bo
 
     Empty fields are NULL; missing-value tokens in text columns become NULL too.
     """
-    df = _reader(spark, multi_line).option("inferSchema", True).csv(path)
+    df = _reader(spark, multi_line, records_end_with_lf(spark, path)).option("inferSchema", True).csv(path)
     df = df.toDF(*[c.lstrip("﻿") for c in df.columns])
     return df.select(
         *[
