@@ -2,21 +2,21 @@
 
 ``row_number()`` over a global window sorts the whole table in a single task. Instead the rows
 are range-partitioned and sorted within partitions, tagged with ``monotonically_increasing_id``
-(partition id in the upper bits, position in the lower 33 bits) and checkpointed, so that the
-partitioning is fixed. The size of each partition gives its starting offset; the offsets table
-has one row per partition, a bound set by the partition count, and is broadcast.
+(partition id in the upper bits, position in the lower 33 bits) and written once to the shared
+folder, which fixes the tags: range bounds are sampled and could differ if the plan ran again.
+The row count of each partition gives its starting offset. There is one offset per partition, a
+number bounded by the partition count, so they travel inside the plan as a literal array and the
+key is a narrow projection: no join and no second shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.session import freeze
+from vitrine.session import scratch_path
 
 _ROW = "__row_id"
-_PART = "__part"
-_OFFSET = "__offset"
 _LOCAL_BITS = 33
 
 
@@ -37,22 +37,24 @@ def add_surrogate_key(
     Rows equal in every ordering column get consecutive numbers in an unspecified order, so
     include enough columns to make the order total where that matters.
     """
+    spark = df.sparkSession
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    tagged = (
-        df.repartitionByRange(_partitions(df, partitions), *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_ROW, F.monotonically_increasing_id())
-        .withColumn(_PART, F.shiftright(F.col(_ROW), _LOCAL_BITS))
-    )
-    frozen = freeze(tagged)
-    sizes = frozen.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
-    # One row per partition: small by construction, so a global window and a broadcast are safe.
-    offsets = sizes.select(
-        _PART, (F.sum("__n").over(Window.orderBy(_PART)) - F.col("__n")).alias(_OFFSET)
-    )
+    n = _partitions(df, partitions)
+    tagged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(_ROW, F.monotonically_increasing_id())
+    path = scratch_path(spark, f"keys-{name}")
+    tagged.write.parquet(path)
+    frozen = spark.read.parquet(path)
+    part = F.shiftright(F.col(_ROW), _LOCAL_BITS)
+    # At most one row per range partition.
+    sizes = frozen.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
+    starts = [0] * n
+    running = 0
+    for p, count in sorted((int(r.p), int(r.n)) for r in sizes):
+        starts[p] = running
+        running += count
+    offset = F.element_at(F.array(*[F.lit(s).cast("bigint") for s in starts]), (part + 1).cast("int"))
     local = F.col(_ROW).bitwiseAND((1 << _LOCAL_BITS) - 1)
-    keyed = frozen.join(F.broadcast(offsets), _PART).withColumn(name, F.col(_OFFSET) + local + F.lit(1))
-    return keyed.select(name, *df.columns)
+    return frozen.select((offset + local + F.lit(1)).alias(name), *df.columns)
 
 
 def competition_rank(df: DataFrame, value: str, name: str, descending: bool = True) -> DataFrame:
