@@ -64,3 +64,19 @@ def test_date_series_inclusive_and_rejects_reverse(spark):
     assert date_series(spark, "2016-02-28", "2016-03-01").count() == 3
     with pytest.raises(ValueError):
         date_series(spark, "2016-03-02", "2016-03-01")
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_surrogate_keys_with_default_partitioning(spark, adaptive):
+    before = (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.enabled"))
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        df = spark.range(0, 3000).select((F.col("id") * 7919 % 3001).alias("v"))
+        keyed = add_surrogate_key(df, "key", ["v"]).collect()
+        assert sorted((r.key, r.v) for r in keyed) == list(
+            enumerate(sorted(r.v for r in df.collect()), start=1)
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before[0])
+        spark.conf.set("spark.sql.adaptive.enabled", before[1])

@@ -40,16 +40,20 @@ def add_surrogate_key(
     spark = df.sparkSession
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     n = _partitions(df, partitions)
-    tagged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(_ROW, F.monotonically_increasing_id())
+    # Without an explicit count, adaptive execution merges small neighbouring ranges; merged
+    # partitions keep their order, and there are never more than ``n`` of them.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tagged = ranged.sortWithinPartitions(*order).withColumn(_ROW, F.monotonically_increasing_id())
     path = scratch_path(spark, f"keys-{name}")
     tagged.write.parquet(path)
     frozen = spark.read.parquet(path)
     part = F.shiftright(F.col(_ROW), _LOCAL_BITS)
     # At most one row per range partition.
     sizes = frozen.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()
-    starts = [0] * n
+    counted = sorted((int(r.p), int(r.n)) for r in sizes)
+    starts = [0] * max(n, counted[-1][0] + 1 if counted else 0)
     running = 0
-    for p, count in sorted((int(r.p), int(r.n)) for r in sizes):
+    for p, count in counted:
         starts[p] = running
         running += count
     offset = F.element_at(F.array(*[F.lit(s).cast("bigint") for s in starts]), (part + 1).cast("int"))
