@@ -15,26 +15,30 @@ class PublishError(RuntimeError):
 
 def publication_problems(w: Warehouse) -> list[str]:
     """Surrogate keys unique and non-null, every fact key found in its dimension, text within the
-    declared lengths. Returns one message per failed check (empty when all pass)."""
+    declared lengths. All checks form one union of small aggregates, evaluated by a single action.
+    Returns one message per failed check (empty when all pass)."""
     tables = w.tables()
-    problems = []
+    findings = []
     for name, key in WAREHOUSE_KEYS.items():
-        df = tables[name]
-        dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col(key).isNull() | (F.col("n") > 1))
-        if dup.limit(1).count():
-            problems.append(f"{name}.{key} is not unique and filled")
+        per_key = tables[name].groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        bad = per_key.where(F.col(key).isNull() | (F.col("n") > 1)).agg(F.count(F.lit(1)).alias("violations"))
+        findings.append(bad.select(F.lit(f"{name}.{key} is not unique and filled").alias("problem"), "violations"))
     for fact, refs in FACT_REFERENCES.items():
         for key, dim in refs.items():
-            keys = tables[fact].select(key).distinct()
-            orphans = keys.join(tables[dim].select(key), key, "left_anti")
-            if orphans.limit(1).count():
-                problems.append(f"{fact}.{key} has values missing from {dim}")
+            orphans = tables[fact].select(key).distinct().join(tables[dim].select(key), key, "left_anti")
+            findings.append(
+                orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+                    F.lit(f"{fact}.{key} has values missing from {dim}").alias("problem"), "violations"
+                )
+            )
     for name, limits in WAREHOUSE_TEXT_LENGTHS.items():
-        counts = tables[name].agg(*[F.count_if(F.length(c) > n).alias(c) for c, n in limits.items()]).first()
+        counts = tables[name].agg(*[F.count_if(F.length(c) > n).alias(c) for c, n in limits.items()])
         for c, n in limits.items():
-            if counts[c]:
-                problems.append(f"{name}.{c}: {counts[c]} values longer than {n}")
-    return problems
+            findings.append(counts.select(F.lit(f"{name}.{c} longer than {n}").alias("problem"), F.col(c).alias("violations")))
+    union = findings[0]
+    for f in findings[1:]:
+        union = union.unionByName(f)
+    return [f"{r.problem}: {r.violations}" for r in union.where(F.col("violations") > 0).collect()]
 
 
 def publish_warehouse(
