@@ -8,23 +8,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions import strict_decimal
 from vitrine.plans.warehouse import Staging, Warehouse, order_context
+from vitrine.session import scratch_path
 
 
-def daily_sales_rows(items: DataFrame, stg: Staging, w: Warehouse) -> DataFrame:
-    """Streamed item rows resolved like fact_sales rows: order, buyer, person, calendar day,
-    product and seller must all exist; repeats multiply as in the fact."""
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """Write a static side once, so micro-batches read it instead of recomputing its joins."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def static_sides(stg: Staging, w: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The dated orders (order, purchase date; person in the customer dimension, date in the
+    calendar) and the product and seller ids of the dimensions, each written once."""
     dated = (
         order_context(stg.orders, stg.customers)
         .select("order_id", "purchase_date", "customer_unique_id")
         .join(w.dim_customer.select("customer_unique_id"), "customer_unique_id")
         # The calendar is bounded by its parameters, so it is broadcast.
         .join(F.broadcast(w.dim_date.select(F.col("date").alias("purchase_date"))), "purchase_date")
+        .select("order_id", "purchase_date")
+    )
+    return (
+        _written(dated, "stream-dated-orders"),
+        _written(w.dim_product.select("product_id"), "stream-products"),
+        _written(w.dim_seller.select("seller_id"), "stream-sellers"),
     )
+
+
+def daily_sales_rows(items: DataFrame, stg: Staging, w: Warehouse) -> DataFrame:
+    """Streamed item rows resolved like fact_sales rows: order, buyer, person, calendar day,
+    product and seller must all exist; repeats multiply as in the fact."""
+    dated, products, sellers = static_sides(stg, w)
     return (
         items.select("order_id", "product_id", "seller_id", "price")
         .join(dated, "order_id")
-        .join(w.dim_product.select("product_id"), "product_id")
-        .join(w.dim_seller.select("seller_id"), "seller_id")
+        .join(products, "product_id")
+        .join(sellers, "seller_id")
         .select(F.col("purchase_date").alias("date"), strict_decimal("price", "price").alias("price"))
     )
 
