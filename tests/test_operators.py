@@ -80,3 +80,11 @@ def test_surrogate_keys_with_default_partitioning(spark, adaptive):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before[0])
         spark.conf.set("spark.sql.adaptive.enabled", before[1])
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    from vitrine.session import scratch_path, shared_dir
+
+    assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
+    assert a != b and a.startswith(shared_dir(spark) + "/x-")

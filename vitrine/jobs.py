@@ -24,10 +24,17 @@ def staging(spark: SparkSession, folder: str) -> Staging:
     return wh.read_staging(spark, folder)
 
 
+def _application(spark: SparkSession) -> str:
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return spark.conf.get("spark.app.id", "")
+
+
 def warehouse(spark: SparkSession, folder: str, calendar: Calendar | None = None) -> Warehouse:
     """The warehouse built from ``folder``, built once per session and calendar."""
     calendar = calendar or Calendar.of()
-    key = (id(spark), spark.sparkContext.applicationId, folder.rstrip("/"), calendar)
+    key = (id(spark), _application(spark), folder.rstrip("/"), calendar)
     with _LOCK:
         if key not in _BUILT:
             _BUILT[key] = wh.build_warehouse(spark, staging(spark, folder), calendar)

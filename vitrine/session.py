@@ -1,10 +1,10 @@
-"""Session-level helpers: where reliable checkpoints and written tables go."""
+"""Session-level helpers: where written tables and scratch data go."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -20,25 +20,6 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable with the shared folder of :func:`shared_dir`."""
-    try:
-        sc = spark.sparkContext
-    except Exception:
-        return  # Spark Connect manages checkpoint storage itself.
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark))
-
-
-def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably so that later reads see exactly the same partitions and rows.
-
-    A reliable checkpoint survives the loss of executors, unlike a cache or a local checkpoint.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name below the shared folder for tables a job writes for itself."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"

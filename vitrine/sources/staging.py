@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,7 +87,3 @@ def stage_raw_exports(
         seen = append_staging(df, f"`{namespace}`.`{table}`")
         loaded.append((table, int(seen.get["rows"])))
     return spark.createDataFrame(loaded, "table_name string, rows_loaded bigint")
-
-
-def manifest_json(manifest: dict[str, str]) -> str:
-    return json.dumps(manifest, sort_keys=True)
