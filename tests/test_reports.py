@@ -32,6 +32,8 @@ CASES = {
     "payment_mix_by_month": sql.PAYMENT_MIX_BY_MONTH_SQL,
     "sales_vs_payments": sql.SALES_VS_PAYMENTS_SQL,
     "slice_measures": sql.SLICE_MEASURES_BY_STATE_AND_YEAR_SQL,
+    "sales_by_weekday": sql.SALES_BY_WEEKDAY_SQL,
+    "sales_by_route": sql.SALES_BY_ROUTE_SQL,
 }
 
 

@@ -121,6 +121,8 @@ payments_by_type = _report(reports.payments_by_type)
 payments_by_installments = _report(reports.payments_by_installments)
 payment_mix_by_month = _report(reports.payment_mix_by_month)
 sales_vs_payments = _report(reports.sales_vs_payments)
+sales_by_weekday = _report(reports.sales_by_weekday)
+sales_by_route = _report(reports.sales_by_route)
 
 
 def slice_measures(spark: SparkSession, folder: str) -> DataFrame:

@@ -507,3 +507,27 @@ def slice_measures(
         *sales_wanted,
         *payments_wanted,
     )
+
+
+def sales_by_weekday(w: Warehouse) -> DataFrame:
+    """Sales, orders and share per weekday of the purchase date (Sunday is 1)."""
+    rows = with_attributes(w, "fact_sales", ["weekday", "weekday_name"])
+    s = sales_summary(rows, ["weekday", "weekday_name"])
+    return s.select(
+        "weekday", "weekday_name", "total_sales", "n_orders", ratio(F.col("total_sales"), _all_sales(w)).alias("share")
+    )
+
+
+def sales_by_route(w: Warehouse) -> DataFrame:
+    """Sales, freight and orders per (seller state, customer state): which routes carry the
+    volume and what freight costs on them. Customer states follow the latest address."""
+    rows = with_attributes(w, "fact_sales", ["seller_state", "customer_state"])
+    s = sales_summary(rows, ["seller_state", "customer_state"])
+    return s.select(
+        "seller_state",
+        "customer_state",
+        "total_sales",
+        "total_freight",
+        ratio(F.col("total_freight"), F.col("total_sales")).alias("freight_ratio"),
+        "n_orders",
+    )

@@ -243,3 +243,18 @@ SELECT coalesce(ss.customer_state, pp.customer_state) AS customer_state, coalesc
        ss.total_sales, ss.n_orders, pp.n_payments, pp.total_value
 FROM ss FULL OUTER JOIN pp ON ss.customer_state IS NOT DISTINCT FROM pp.customer_state AND ss.year = pp.year
 """
+
+SALES_BY_WEEKDAY_SQL = _SALES + """
+SELECT d.weekday, d.weekday_name, CAST(sum(s.price) AS DECIMAL(20,2)) AS total_sales,
+       CAST(count(DISTINCT s.order_id) AS BIGINT) AS n_orders,
+       CAST(sum(s.price) AS DOUBLE) / (SELECT CAST(v AS DOUBLE) FROM all_sales) AS share
+FROM s JOIN dim_date d USING (date_key) GROUP BY d.weekday, d.weekday_name
+"""
+
+SALES_BY_ROUTE_SQL = _SALES + """
+SELECT seller_state, customer_state, CAST(sum(price) AS DECIMAL(20,2)) AS total_sales,
+       CAST(sum(freight_value) AS DECIMAL(20,2)) AS total_freight,
+       CAST(sum(freight_value) AS DOUBLE) / NULLIF(CAST(sum(price) AS DOUBLE), 0) AS freight_ratio,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders
+FROM s GROUP BY seller_state, customer_state
+"""
