@@ -108,8 +108,9 @@ def profile_distinct(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def profile_distinct_approx(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values per column (HyperLogLog++, relative error ``rsd``).
+def profile_distinct_approx(tables: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values per column from HyperLogLog sketches with 2^lg_k
+    buckets (about 0.8% relative error at 14).
 
     The table is unpivoted to (column, value) pairs and one sketch is kept per column; sketches
     merge across partitions, so no value is shuffled and the result does not depend on order.
@@ -119,8 +120,8 @@ def profile_distinct_approx(tables: dict[str, DataFrame], rsd: float = 0.01) ->
         cols = df.columns
         text = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
         pairs = text.unpivot([], cols, "column_name", "value")
-        sketches = pairs.groupBy("column_name").agg(
-            F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct_estimate")
+        sketches = pairs.where(F.col("value").isNotNull()).groupBy("column_name").agg(
+            F.hll_sketch_estimate(F.hll_sketch_agg("value", lg_k)).cast("bigint").alias("distinct_estimate")
         )
         names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, pos int")
         frames.append(

@@ -370,12 +370,19 @@ def category_month_sales(w: Warehouse) -> DataFrame:
     return s.select("category_en", "year", "month", "total_sales", "confirmed_sales", "n_orders")
 
 
-def approx_buyers_by_month(w: Warehouse, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buyers and orders per month, from mergeable HyperLogLog++ sketches."""
+def approx_distinct(c: str, lg_k: int = 14) -> Column:
+    """Distinct count estimated by a HyperLogLog sketch with 2^lg_k buckets (about 0.8% relative
+    error at 14). Sketches merge across partitions in any order, so neither row order nor
+    partitioning changes the result, and no value is shuffled."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).cast("bigint")
+
+
+def approx_buyers_by_month(w: Warehouse, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buyers and orders per month of the purchase date, all statuses."""
     rows = with_attributes(w, "fact_sales", ["year", "month"])
     return rows.groupBy("year", "month").agg(
-        F.approx_count_distinct("customer_key", rsd).cast("bigint").alias("buyers_estimate"),
-        F.approx_count_distinct("order_id", rsd).cast("bigint").alias("orders_estimate"),
+        approx_distinct("customer_key", lg_k).alias("buyers_estimate"),
+        approx_distinct("order_id", lg_k).alias("orders_estimate"),
     )
 
 
