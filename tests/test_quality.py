@@ -62,7 +62,7 @@ def test_approximate_buyers_within_bound(spark, which, request):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_quality_report_sums_checks(spark, which, request):
+def test_quality_report_sums_findings(spark, which, request):
     folder = request.getfixturevalue(which)
     report = {(r.check_name, r.table_name): r.violations for r in jobs.data_quality_report(spark, folder).collect()}
     assert all(v > 0 for v in report.values())

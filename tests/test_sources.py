@@ -112,7 +112,7 @@ def test_stage_folder_appends(spark, folder):
     assert spark.table("stg_stage_test.sellers").count() == 4
 
 
-def test_publish_round_trip_and_checks(spark):
+def test_publish_round_trip_and_refusal(spark):
     stg = staging_from_rows(spark)
     w = build_warehouse(spark, stg, Calendar.of())
     root = tempfile.mkdtemp(prefix="vitrine-pub-")
