@@ -86,8 +86,9 @@ def refresh_warehouse(
     full = union_staging(old_staging, new_staging)
     touched = touched_keys(full, new_staging)
 
+    context = wh.written(wh.order_context(full.orders, full.customers), "order-context")
     dates = wh.dim_date(spark, calendar)
-    customers = wh.dim_customer(full.customers, full.orders)
+    customers = wh.dim_customer(full.customers, full.orders, context)
     products = wh.dim_product(full.products, full.product_category_name_translation)
     sellers = wh.dim_seller(full.sellers)
 
@@ -120,7 +121,7 @@ def refresh_warehouse(
     # counting how often it was selected against how often it is staged.
     touched_items = _once(items, touched_items)
     recomputed_sales = wh.fact_sales(
-        Staging(**{**full.tables(), "order_items": touched_items}), customers, products, sellers, dates
+        Staging(**{**full.tables(), "order_items": touched_items}), customers, products, sellers, dates, context
     ).drop("sale_key")
     sales_rows = kept_sales.select(*recomputed_sales.columns).unionByName(recomputed_sales)
     sales = add_surrogate_key(sales_rows, "sale_key", sales_rows.columns)
@@ -132,7 +133,7 @@ def refresh_warehouse(
     )
     touched_payments = full.order_payments.join(touched.orders, "order_id", "left_semi")
     recomputed_payments = wh.fact_payments(
-        Staging(**{**full.tables(), "order_payments": touched_payments}), customers, dates
+        Staging(**{**full.tables(), "order_payments": touched_payments}), customers, dates, context
     ).drop("payment_key")
     payment_rows = kept_payments.select(*recomputed_payments.columns).unionByName(recomputed_payments)
     payments = add_surrogate_key(payment_rows, "payment_key", payment_rows.columns)

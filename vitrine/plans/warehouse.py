@@ -20,6 +20,7 @@ from vitrine.functions import fallback, iso_timestamp, month_name, strict_decima
 from vitrine.operators import add_surrogate_key, broadcast_if_small, date_series, latest_per_key
 from vitrine.operators.calendar import as_date
 from vitrine.schemas import DEFAULT_CALENDAR, STAGING_EXPORT_NAMES, WAREHOUSE_TABLES
+from vitrine.session import scratch_path
 
 
 @dataclass
@@ -150,12 +151,13 @@ def dim_date(spark: SparkSession, calendar: Calendar) -> DataFrame:
     )
 
 
-def dim_customer(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def dim_customer(customers: DataFrame, orders: DataFrame, context: DataFrame | None = None) -> DataFrame:
     """One row per person with an order, located at the city and state of their latest order.
 
     Persons are numbered in ``customer_unique_id`` order. Text is kept exactly as staged.
+    ``context`` may pass an already computed :func:`order_context` of the same tables.
     """
-    ctx = order_context(orders, customers)
+    ctx = context if context is not None else order_context(orders, customers)
     order = [
         F.col("purchase_ts").isNotNull(),
         F.col("purchase_ts"),
@@ -209,19 +211,32 @@ def _calendar_keys(date_dim: DataFrame) -> DataFrame:
     return F.broadcast(date_dim.select(F.col("date").alias("purchase_date"), "date_key"))
 
 
-def _dated_orders(orders: DataFrame, customers: DataFrame, customer_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
-    ctx = order_context(orders, customers).select("order_id", "order_status", "purchase_date", "customer_unique_id")
+def _dated_orders(
+    orders: DataFrame,
+    customers: DataFrame,
+    customer_dim: DataFrame,
+    date_dim: DataFrame,
+    context: DataFrame | None = None,
+) -> DataFrame:
+    ctx = context if context is not None else order_context(orders, customers)
+    ctx = ctx.select("order_id", "order_status", "purchase_date", "customer_unique_id")
     people = customer_dim.select("customer_unique_id", "customer_key")
     return ctx.join(people, "customer_unique_id").join(_calendar_keys(date_dim), "purchase_date")
 
 
-def fact_sales(stg: Staging, customer_dim: DataFrame, product_dim: DataFrame, seller_dim: DataFrame,
-               date_dim: DataFrame) -> DataFrame:
+def fact_sales(
+    stg: Staging,
+    customer_dim: DataFrame,
+    product_dim: DataFrame,
+    seller_dim: DataFrame,
+    date_dim: DataFrame,
+    context: DataFrame | None = None,
+) -> DataFrame:
     """Sales at order-item grain, all statuses, keyed to the four dimensions.
 
     Repeats on any side multiply rows, as the equi-joins of a warehouse load do.
     """
-    dated = _dated_orders(stg.orders, stg.customers, customer_dim, date_dim)
+    dated = _dated_orders(stg.orders, stg.customers, customer_dim, date_dim, context)
     rows = (
         stg.order_items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
         .join(dated, "order_id")
@@ -242,9 +257,11 @@ def fact_sales(stg: Staging, customer_dim: DataFrame, product_dim: DataFrame, se
     return add_surrogate_key(rows, "sale_key", rows.columns)
 
 
-def fact_payments(stg: Staging, customer_dim: DataFrame, date_dim: DataFrame) -> DataFrame:
+def fact_payments(
+    stg: Staging, customer_dim: DataFrame, date_dim: DataFrame, context: DataFrame | None = None
+) -> DataFrame:
     """Payments at payment grain keyed to customer and date; items play no part."""
-    dated = _dated_orders(stg.orders, stg.customers, customer_dim, date_dim)
+    dated = _dated_orders(stg.orders, stg.customers, customer_dim, date_dim, context)
     rows = (
         stg.order_payments.select(
             "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"
@@ -263,6 +280,13 @@ def fact_payments(stg: Staging, customer_dim: DataFrame, date_dim: DataFrame) ->
     return add_surrogate_key(rows, "payment_key", rows.columns)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back, cutting its lineage."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @dataclass
 class Warehouse:
     """The constellation: four dimensions and two facts of different grain."""
@@ -280,16 +304,21 @@ class Warehouse:
 
 
 def build_warehouse(spark: SparkSession, stg: Staging, calendar: Calendar | None = None) -> Warehouse:
-    """Build dimensions, then facts. Each keyed table is checkpointed once by its key numbering,
-    so the facts and every later report reuse the dimensions without recomputing them.
+    """Build dimensions, then facts.
+
+    The order-buyer pairs feed the customer dimension and both facts, so they are written once
+    and read three times instead of joining orders and customers three times. Each keyed table is
+    written once by its key numbering, so the facts and every later report reuse the dimensions
+    without recomputing them.
     """
     calendar = calendar or Calendar.of()
+    context = written(order_context(stg.orders, stg.customers), "order-context")
     dates = dim_date(spark, calendar)
-    customers = dim_customer(stg.customers, stg.orders)
+    customers = dim_customer(stg.customers, stg.orders, context)
     products = dim_product(stg.products, stg.product_category_name_translation)
     sellers = dim_seller(stg.sellers)
-    sales = fact_sales(stg, customers, products, sellers, dates)
-    payments = fact_payments(stg, customers, dates)
+    sales = fact_sales(stg, customers, products, sellers, dates, context)
+    payments = fact_payments(stg, customers, dates, context)
     return Warehouse(dates, customers, products, sellers, sales, payments, calendar)
 
 
