@@ -120,6 +120,9 @@ def test_publish_round_trip_and_refusal(spark):
     assert counts == {"dim_date": 1096, "dim_customer": 4, "dim_product": 3, "dim_seller": 3, "fact_sales": 5, "fact_payments": 5}
     again = {r.table_name: r.row_count for r in publish_warehouse(w, root, "wh_publish_test").collect()}
     assert again == counts
+    elsewhere = tempfile.mkdtemp(prefix="vitrine-pub-moved-")
+    publish_warehouse(w, elsewhere, "wh_publish_test")
+    assert elsewhere in spark.table("wh_publish_test.fact_sales").inputFiles()[0]
     assert spark.table("wh_publish_test.fact_sales").exceptAll(w.fact_sales).count() == 0
     # A seller city over 50 characters stops the build before anything is published.
     long_city = stg.sellers.withColumn("seller_city", F.lit("x" * 51))

@@ -41,6 +41,16 @@ def publication_problems(w: Warehouse) -> list[str]:
     return [f"{r.problem}: {r.violations}" for r in union.where(F.col("violations") > 0).collect()]
 
 
+def register(spark: SparkSession, table: str, path: str) -> None:
+    """Point catalog ``table`` at the Parquet data in ``path``: create it, or move an existing
+    entry there (metadata only: no data is deleted), then refresh cached file listings."""
+    if spark.catalog.tableExists(table.replace("`", "")):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
 def publish_warehouse(
     w: Warehouse,
     root: str,
@@ -64,7 +74,6 @@ def publish_warehouse(
         seen = Observation(f"publish-{name}")
         path = f"{root}/{name}"
         w.tables()[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE `{namespace}`.`{name}`")
+        register(spark, f"`{namespace}`.`{name}`", path)
         counts.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
