@@ -115,3 +115,24 @@ def test_slice_refuses_payments_by_product(wh):
 def test_calendar_bounds_rejected():
     with pytest.raises(ValueError):
         Calendar.of("2018-01-02", "2018-01-01")
+
+
+def test_slice_with_filter_and_both_facts(wh):
+    from pyspark.sql import functions as F
+
+    _, w = wh
+    out = reports.slice_measures(
+        w,
+        ["total_sales", "n_orders", "n_payments", "total_value"],
+        ["customer_state"],
+        where=F.col("year") == 2018,
+        where_attributes=["year"],
+    )
+    got = {r.customer_state: (r.total_sales, r.n_orders, r.n_payments, r.total_value) for r in out.collect()}
+    # 2018 purchases: o3 (MG buyer, now PB person, cancelled) and o4 (PB) in sales; o3 and o5 paid.
+    assert got == {
+        "PB": (Decimal("230.00"), 2, 1, Decimal("30.00")),
+        "MA": (None, None, 1, Decimal("40.00")),
+    }
+    seller_slice = reports.slice_measures(w, ["total_sales", "n_items"], ["seller_state"])
+    assert {r.seller_state: r.n_items for r in seller_slice.collect()} == {"SP": 3, "RJ": 2}
