@@ -88,3 +88,11 @@ def test_shared_folder_comes_from_the_session(spark):
     assert shared_dir(spark) == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = scratch_path(spark, "x"), scratch_path(spark, "x")
     assert a != b and a.startswith(shared_dir(spark) + "/x-")
+
+
+def test_command_line_lists_jobs():
+    from vitrine.__main__ import available_jobs
+
+    names = available_jobs()
+    assert {"build_warehouse", "sales_by_category", "data_quality_report", "profile_types"} <= set(names)
+    assert "warehouse" not in names
