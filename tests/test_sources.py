@@ -1,5 +1,7 @@
 """Reading, appending and publishing on small invented files."""
 
+import contextlib
+import io
 import os
 import tempfile
 from decimal import Decimal
@@ -152,3 +154,23 @@ def test_jdbc_round_trip(spark):
     assert back.count() == 10
     assert back.exceptAll(w.fact_sales.unionAll(w.fact_sales)).count() == 0
     assert sorted(r["price"] for r in back.collect())[:2] == [Decimal("20.00"), Decimal("20.00")]
+
+
+def test_date_partitioned_facts_prune_by_calendar(spark):
+    from vitrine.plans import reports
+    from vitrine.plans.warehouse import read_warehouse
+
+    stg = staging_from_rows(spark)
+    w = build_warehouse(spark, stg, Calendar.of())
+    root = tempfile.mkdtemp(prefix="vitrine-pub-part-")
+    publish_warehouse(w, root, "wh_partitioned_test", partition_facts_by_date=True)
+    back = read_warehouse(spark, root)
+    assert back.fact_sales.columns == w.fact_sales.columns
+    assert back.fact_payments.columns == w.fact_payments.columns
+    assert back.fact_sales.exceptAll(w.fact_sales).count() == 0
+    sliced = reports.slice_measures(back, ["total_sales"], ["month"], F.col("year") == 2018, ["year"])
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        sliced.explain()
+    assert "dynamicpruning" in out.getvalue().lower()
+    assert {r.month: r.total_sales for r in sliced.collect()} == {1: Decimal("230.00")}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import fallback, iso_timestamp, month_name, strict_decimal, strict_int, weekday_name
 from vitrine.operators import add_surrogate_key, broadcast_if_small, date_series, latest_per_key
 from vitrine.operators.calendar import as_date
-from vitrine.schemas import DEFAULT_CALENDAR, STAGING_EXPORT_NAMES, WAREHOUSE_TABLES
+from vitrine.schemas import DEFAULT_CALENDAR, FACT_COLUMNS, STAGING_EXPORT_NAMES, WAREHOUSE_TABLES
 from vitrine.session import scratch_path
 
 
@@ -326,4 +326,7 @@ def read_warehouse(spark: SparkSession, root: str, calendar: Calendar | None = N
     """A warehouse stored by :func:`vitrine.sources.warehouse_store.publish_warehouse` under ``root``."""
     root = root.rstrip("/")
     tables = {name: spark.read.parquet(f"{root}/{name}") for name in WAREHOUSE_TABLES}
+    # A fact stored by date lists date_key last; put every column back in its declared place.
+    for name, columns in FACT_COLUMNS.items():
+        tables[name] = tables[name].select(*columns)
     return Warehouse(**tables, calendar=calendar or Calendar.of())

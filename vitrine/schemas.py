@@ -185,6 +185,18 @@ FACT_REFERENCES: dict[str, dict[str, str]] = {
     "fact_payments": {"customer_key": "dim_customer", "date_key": "dim_date"},
 }
 
+# Column order of the facts as built.
+FACT_COLUMNS: dict[str, list[str]] = {
+    "fact_sales": [
+        "sale_key", "order_id", "order_item_id", "customer_key", "product_key", "seller_key", "date_key",
+        "order_status", "price", "freight_value",
+    ],
+    "fact_payments": [
+        "payment_key", "order_id", "payment_sequential", "customer_key", "date_key", "payment_type",
+        "payment_installments", "payment_value",
+    ],
+}
+
 WAREHOUSE_TABLES = ["dim_date", "dim_customer", "dim_product", "dim_seller", "fact_sales", "fact_payments"]
 
 # Default calendar bounds of the date dimension, both included.

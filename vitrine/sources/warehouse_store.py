@@ -51,15 +51,23 @@ def register(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"REFRESH TABLE {table}")
 
 
+FACTS = ("fact_sales", "fact_payments")
+
+
 def publish_warehouse(
     w: Warehouse,
     root: str,
     namespace: str = WAREHOUSE_NAMESPACE,
     check: bool = True,
+    partition_facts_by_date: bool = False,
 ) -> DataFrame:
     """Check the warehouse, then store each table under ``root`` (replacing earlier versions) and
     register it in ``namespace``. A failed check raises and publishes nothing.
 
+    With ``partition_facts_by_date`` the facts are stored in one folder per ``date_key``; a query
+    that filters the calendar (a year, a month) then reads only the matching folders, through
+    dynamic partition pruning of the fact-calendar join.
+
     Returns (table_name, row_count), counted while writing.
     """
     spark: SparkSession = w.fact_sales.sparkSession
@@ -73,7 +81,10 @@ def publish_warehouse(
     for name in WAREHOUSE_TABLES:
         seen = Observation(f"publish-{name}")
         path = f"{root}/{name}"
-        w.tables()[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        writer = w.tables()[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        if partition_facts_by_date and name in FACTS:
+            writer = writer.partitionBy("date_key")
+        writer.parquet(path)
         register(spark, f"`{namespace}`.`{name}`", path)
         counts.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
