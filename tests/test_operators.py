@@ -96,3 +96,12 @@ def test_command_line_lists_jobs():
     names = available_jobs()
     assert {"build_warehouse", "sales_by_category", "data_quality_report", "profile_types"} <= set(names)
     assert "warehouse" not in names
+
+
+def test_identical_rows_spread_over_ranges(spark):
+    df = spark.range(0, 4000, numPartitions=4).select(F.lit("same").alias("k"))
+    keyed = add_surrogate_key(df, "key", ["k"], partitions=4)
+    assert sorted(r.key for r in keyed.collect()) == list(range(1, 4001))
+    # Each range partition writes one file: the identical rows are shared out, not in one file.
+    per_file = [r["count"] for r in keyed.groupBy(F.input_file_name()).count().collect()]
+    assert len(per_file) >= 2 and max(per_file) < 4000

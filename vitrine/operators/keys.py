@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitrine.session import scratch_path
 
 _ROW = "__row_id"
+_TIE = "__input_row"
 _LOCAL_BITS = 33
 
 
@@ -38,12 +39,15 @@ def add_surrogate_key(
     include enough columns to make the order total where that matters.
     """
     spark = df.sparkSession
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    # The input's own row ids come last in the order: rows equal in every ordering column (many
+    # exact copies, say) can then be split over several ranges instead of landing in one task.
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by] + [F.col(_TIE)]
     n = _partitions(df, partitions)
+    tied = df.withColumn(_TIE, F.monotonically_increasing_id())
     # Without an explicit count, adaptive execution merges small neighbouring ranges; merged
     # partitions keep their order, and there are never more than ``n`` of them.
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    tagged = ranged.sortWithinPartitions(*order).withColumn(_ROW, F.monotonically_increasing_id())
+    ranged = tied.repartitionByRange(partitions, *order) if partitions else tied.repartitionByRange(*order)
+    tagged = ranged.sortWithinPartitions(*order).withColumn(_ROW, F.monotonically_increasing_id()).drop(_TIE)
     path = scratch_path(spark, f"keys-{name}")
     tagged.write.parquet(path)
     frozen = spark.read.parquet(path)
