@@ -21,6 +21,7 @@ _BUILT: dict[tuple, Warehouse] = {}
 
 
 def staging(spark: SparkSession, folder: str) -> Staging:
+    """The staged exports of ``folder`` as DataFrames."""
     return wh.read_staging(spark, folder)
 
 
@@ -50,34 +51,42 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per person with an order, at the address of their latest order; keys in person-id order."""
     return warehouse(spark, folder).dim_customer
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with Portuguese and English categories (falling back to the code, then sem_categoria)."""
     return warehouse(spark, folder).dim_product
 
 
 def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staged seller row with its city and state; a city over 50 characters stops the job."""
     return warehouse(spark, folder).dim_seller
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales at order-item grain over all statuses, keyed to the four dimensions, typed money."""
     return warehouse(spark, folder).fact_sales
 
 
 def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments at payment grain keyed to customer and date; orders without items keep their payments."""
     return warehouse(spark, folder).fact_payments
 
 
 def typed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with their timestamps parsed leniently: text that is not ISO date-time becomes NULL."""
     return wh.typed_orders(staging(spark, folder).orders)
 
 
 def typed_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Order items with strict integer and money types: bad numeric text stops the job."""
     return wh.typed_order_items(staging(spark, folder).order_items)
 
 
 def latest_order_per_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's most recent order across all their customer records, and their order count."""
     stg = staging(spark, folder)
     return wh.latest_order_per_person(stg.orders, stg.customers)
 
@@ -138,34 +147,42 @@ def slice_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged business-key values that are NULL or held by more than one row."""
     return quality.check_unique(staging(spark, folder))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged references to orders, customers, products and sellers that match no parent row."""
     return quality.check_foreign_keys(staging(spark, folder))
 
 
 def check_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staged column: values over the declared length and values not castable to the warehouse type."""
     return quality.check_contract(staging(spark, folder))
 
 
 def check_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each warehouse table's rows against the count its source suggests."""
     return quality.check_row_counts(staging(spark, folder), warehouse(spark, folder))
 
 
 def audit_fact_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staged item and payment: loaded, or lost at its first failing join, plus multiplied rows."""
     return quality.audit_fact_load(staging(spark, folder), warehouse(spark, folder))
 
 
 def category_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Products without a category and category codes without an English translation."""
     return quality.category_coverage(staging(spark, folder))
 
 
 def grain_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders counted by their number of item rows and payment rows: the two grains differ."""
     return quality.grain_profile(staging(spark, folder))
 
 
 def customer_identity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons holding several customer records or several addresses."""
     return quality.customer_identity_profile(staging(spark, folder))
 
 
@@ -183,22 +200,27 @@ def _staged_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and columns of each staging table."""
     return profiling.profile_shape(_staged_tables(spark, folder))
 
 
 def profile_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The narrowest type each staged text column could be cast to."""
     return profiling.profile_types(_staged_tables(spark, folder))
 
 
 def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL count of every staged column."""
     return profiling.profile_nulls(_staged_tables(spark, folder))
 
 
 def profile_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct non-NULL values of every staged column."""
     return profiling.profile_distinct(_staged_tables(spark, folder))
 
 
 def profile_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct non-NULL values of every staged column, for very large tables."""
     return profiling.profile_distinct_approx(_staged_tables(spark, folder))
 
 
