@@ -240,12 +240,7 @@ def risk_concentration_by_seller(w: Warehouse) -> DataFrame:
 
 def calendar_months(spark, calendar: Calendar) -> DataFrame:
     """One row per (year, month) of the calendar: at most 12 per calendar year, from its bounds."""
-    months = []
-    y, m = calendar.start.year, calendar.start.month
-    while (y, m) <= (calendar.end.year, calendar.end.month):
-        months.append((y, m))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return spark.createDataFrame(months, "year int, month int")
+    return spark.range(1).select(F.explode(_month_literals(calendar)).alias("m")).select("m.year", "m.month")
 
 
 def _month_literals(calendar: Calendar) -> Column:
