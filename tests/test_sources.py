@@ -43,22 +43,35 @@ def test_tokens_become_null_and_text_is_kept(spark, folder):
         '"",s5,N/A\n'
     )
     path = write(folder, "sellers.csv", text, bom=True)
-    rows = {r.seller_id: r for r in read_csv_raw(spark, path, SELLERS).collect()}
+    rows = {r.seller_id: r for r in read_csv_raw(spark, path, SELLERS, multi_line=True).collect()}
     assert rows["s1"].seller_city == "são\r\npaulo" and rows["s1"].seller_zip_code_prefix == "01001"
     assert rows["s2"].seller_city is None and rows["s2"].seller_zip_code_prefix == " NA"
     assert rows["s3"].seller_city == 'he said "hi"' and rows["s3"].seller_zip_code_prefix is None
     assert rows["s4"].seller_city is None and rows["s4"].seller_zip_code_prefix == " z "
     assert rows["s5"].seller_city is None and rows["s5"].seller_zip_code_prefix is None
     assert all(r.seller_state is None for r in rows.values())
-    assert read_csv_raw(spark, path, SELLERS).columns == SELLERS.column_names
+    assert read_csv_raw(spark, path, SELLERS, multi_line=True).columns == SELLERS.column_names
 
 
 def test_crlf_records(spark, folder):
     path = write(folder, "crlf.csv", 'seller_id,seller_city\r\ns1,"a\r\nb"\r\ns2,c\r\n')
-    rows = {r.seller_id: r.seller_city for r in read_csv_raw(spark, path, SELLERS).collect()}
+    rows = {r.seller_id: r.seller_city for r in read_csv_raw(spark, path, SELLERS, multi_line=True).collect()}
     assert rows["s2"] == "c" and rows["s1"].replace("\r", "") == "a\nb"
 
 
+def test_single_line_tables_split_into_parallel_reads(spark, folder):
+    big = "seller_id,seller_city\n" + "".join(f"s{i},city {i}\n" for i in range(20000))
+    path = write(folder, "many.csv", big)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_csv_raw(spark, path, SELLERS)
+        assert df.rdd.getNumPartitions() > 1
+        assert df.count() == 20000
+        assert read_csv_raw(spark, path, STAGING_TABLES["order_reviews"].__class__("x", (("seller_id", 50), ("seller_city", 50)), True)).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_unknown_column_and_long_row_fail(spark, folder):
     bad_header = write(folder, "a.csv", "seller_id,colour\ns1,red\n")
     with pytest.raises(LayoutError):

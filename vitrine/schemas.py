@@ -18,6 +18,9 @@ class TextTable:
 
     name: str
     columns: tuple[tuple[str, int | None], ...]
+    # Quoted values may hold line breaks. Such files cannot be split, so each is read by one
+    # task; tables without free text leave this off and are read in parallel splits.
+    multi_line: bool = False
 
     @property
     def column_names(self) -> list[str]:
@@ -114,6 +117,7 @@ STAGING_TABLES: dict[str, TextTable] = {
                 "review_answer_timestamp",
                 review_comment_message=None,
             ),
+            multi_line=True,
         ),
         TextTable(
             "products",

@@ -77,15 +77,17 @@ def read_csv_raw(
     path: str | list[str],
     layout: TextTable,
     strict: bool = True,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read a raw export as text bound by header name to ``layout``.
 
     Columns come out in declared order. A declared column missing from the header is NULL; a
     header column that is not declared is an error. Missing-value tokens become NULL. Short rows
     are padded with NULL; a row with more fields than the header stops the job (``strict``) or
-    loses its extra fields.
+    loses its extra fields. Quoted line breaks are parsed when ``multi_line`` (by default the
+    layout's setting).
     """
+    multi_line = layout.multi_line if multi_line is None else multi_line
     header = header_of(spark, path, multi_line)
     lf_records = records_end_with_lf(spark, path)
     unknown = [c for c in header if c not in layout.column_names]
