@@ -32,12 +32,17 @@ def _application(spark: SparkSession) -> str:
         return spark.conf.get("spark.app.id", "")
 
 
-def warehouse(spark: SparkSession, folder: str, calendar: Calendar | None = None) -> Warehouse:
-    """The warehouse built from ``folder``, built once per session and calendar."""
+def warehouse(
+    spark: SparkSession, folder: str, calendar: Calendar | None = None, rebuild: bool = False
+) -> Warehouse:
+    """The warehouse built from ``folder``, built once per session and calendar.
+
+    Pass ``rebuild`` after the staged exports in ``folder`` have changed.
+    """
     calendar = calendar or Calendar.of()
     key = (id(spark), _application(spark), folder.rstrip("/"), calendar)
     with _LOCK:
-        if key not in _BUILT:
+        if rebuild or key not in _BUILT:
             _BUILT[key] = wh.build_warehouse(spark, staging(spark, folder), calendar)
         return _BUILT[key]
 
