@@ -109,6 +109,45 @@ def sales_summary(rows: DataFrame, by: list[str], orders: bool = True) -> DataFr
     ).drop("confirmed_raw")
 
 
+def sliced_sales(w: Warehouse, by: list[str]) -> DataFrame:
+    """Sales measures without order counts (total_sales, confirmed_sales, at_risk, total_freight,
+    n_items) per ``by``, for any dimension attributes.
+
+    These measures are sums and counts, so the fact is first aggregated per surrogate key of the
+    dimensions involved and only then joined to them: the joins see one row per key instead of
+    one row per fact row, which for a calendar slice is a few thousand rows at any data size.
+    """
+    fact = w.fact_sales
+    keys = sorted({ATTRIBUTE_HOME[a][1] for a in by if a not in fact.columns})
+    own = [a for a in by if a in fact.columns]
+    price = F.col("price")
+    partial = fact.groupBy(*keys, *own).agg(
+        F.sum(price).alias("p_sales"),
+        F.sum(F.when(confirmed(), price)).alias("p_confirmed"),
+        F.sum("freight_value").alias("p_freight"),
+        F.count(F.lit(1)).alias("p_items"),
+    )
+    for key in keys:
+        dim = next(d for d, k in ATTRIBUTE_HOME.values() if k == key)
+        attrs = [a for a in by if ATTRIBUTE_HOME.get(a, (None, None))[1] == key and a not in fact.columns]
+        table = getattr(w, dim).select(key, *attrs)
+        if dim == "dim_date":
+            table = F.broadcast(table)  # one row per calendar day: bounded by the calendar
+        partial = partial.join(table, key)
+    agg = partial.groupBy(*by).agg(
+        money(F.sum("p_sales")).alias("total_sales"),
+        money(F.sum("p_confirmed")).alias("confirmed_raw"),
+        money(F.sum("p_freight")).alias("total_freight"),
+        F.sum("p_items").cast("bigint").alias("n_items"),
+    )
+    confirmed_sales = money(F.coalesce(F.col("confirmed_raw"), F.lit(0).cast(MONEY)))
+    return (
+        agg.withColumn("confirmed_sales", confirmed_sales)
+        .withColumn("at_risk", money(F.col("total_sales") - F.col("confirmed_sales")))
+        .drop("confirmed_raw")
+    )
+
+
 def grand_total(rows: DataFrame, value: Column) -> Column:
     """A scalar subquery over all rows: Spark evaluates it once and ships only the value."""
     return rows.select(value).scalar()

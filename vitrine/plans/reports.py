@@ -19,6 +19,7 @@ from vitrine.plans.measures import (
     not_confirmed,
     ratio,
     sales_summary,
+    sliced_sales,
     with_attributes,
 )
 from vitrine.plans.warehouse import Calendar, Warehouse
@@ -91,8 +92,7 @@ def _all_sales(w: Warehouse) -> Column:
 
 def sales_by_category(w: Warehouse) -> DataFrame:
     """Sales, share and rank per English category; fallback labels are ordinary groups."""
-    rows = with_attributes(w, "fact_sales", ["category_en"])
-    s = sales_summary(rows, ["category_en"], orders=False).select(
+    s = sliced_sales(w, ["category_en"]).select(
         "category_en", "total_sales", ratio(F.col("total_sales"), _all_sales(w)).alias("share"), "n_items"
     )
     return competition_rank(s, "total_sales", "sales_rank")
@@ -100,8 +100,7 @@ def sales_by_category(w: Warehouse) -> DataFrame:
 
 def top_category_share(w: Warehouse, n: int = 5) -> DataFrame:
     """The n best-selling categories with their running combined share of all sales."""
-    rows = with_attributes(w, "fact_sales", ["category_en"])
-    s = sales_summary(rows, ["category_en"], orders=False)
+    s = sliced_sales(w, ["category_en"])
     top = s.orderBy(F.col("total_sales").desc_nulls_last(), F.col("category_en").asc()).limit(n)
     # At most n rows: a window over them is a single small partition by construction.
     order = Window.orderBy(F.col("total_sales").desc_nulls_last(), F.col("category_en").asc())
@@ -116,11 +115,15 @@ def top_category_share(w: Warehouse, n: int = 5) -> DataFrame:
 
 def top_products(w: Warehouse, n: int = 10) -> DataFrame:
     """Best-selling products by id, with category (the smallest when several) and units."""
-    rows = with_attributes(w, "fact_sales", ["product_id", "category_en"])
-    s = rows.groupBy("product_id").agg(
-        F.min("category_en").alias("category_en"),
-        F.count(F.lit(1)).alias("units"),
-        F.sum("price").alias("total_sales"),
+    # Units and sales per product key first, so the product join sees one row per key.
+    s = (
+        sliced_sales(w, ["product_id", "category_en"])
+        .groupBy("product_id")
+        .agg(
+            F.min("category_en").alias("category_en"),
+            F.sum("n_items").cast("bigint").alias("units"),
+            money(F.sum("total_sales")).alias("total_sales"),
+        )
     )
     top = s.orderBy(F.col("total_sales").desc_nulls_last(), F.col("product_id").asc()).limit(n)
     order = Window.orderBy(F.col("total_sales").desc_nulls_last(), F.col("product_id").asc())
@@ -144,8 +147,7 @@ def top_customers(w: Warehouse, n: int = 10) -> DataFrame:
 
 def sales_by_geography(w: Warehouse) -> DataFrame:
     """Sales, share and rank per customer state; a person's sales follow their latest address."""
-    rows = with_attributes(w, "fact_sales", ["customer_state"])
-    s = sales_summary(rows, ["customer_state"], orders=False).select(
+    s = sliced_sales(w, ["customer_state"]).select(
         "customer_state", "total_sales", ratio(F.col("total_sales"), _all_sales(w)).alias("share")
     )
     return competition_rank(s, "total_sales", "sales_rank")
@@ -153,8 +155,7 @@ def sales_by_geography(w: Warehouse) -> DataFrame:
 
 def sales_by_city(w: Warehouse) -> DataFrame:
     """Sales, share and rank per (state, city) of the latest address, spellings kept apart."""
-    rows = with_attributes(w, "fact_sales", ["customer_state", "customer_city"])
-    s = sales_summary(rows, ["customer_state", "customer_city"], orders=False).select(
+    s = sliced_sales(w, ["customer_state", "customer_city"]).select(
         "customer_state", "customer_city", "total_sales", ratio(F.col("total_sales"), _all_sales(w)).alias("share")
     )
     return competition_rank(s, "total_sales", "sales_rank")
@@ -162,10 +163,10 @@ def sales_by_city(w: Warehouse) -> DataFrame:
 
 def freight_ratio(w: Warehouse) -> DataFrame:
     """Freight as a share of sales: one overall row and one row per English category."""
-    rows = with_attributes(w, "fact_sales", ["category_en"])
-    s = rows.rollup("category_en").agg(
-        F.sum("freight_value").alias("total_freight"),
-        F.sum("price").alias("total_sales"),
+    per_category = sliced_sales(w, ["category_en"])
+    s = per_category.rollup("category_en").agg(
+        money(F.sum("total_freight")).alias("total_freight"),
+        money(F.sum("total_sales")).alias("total_sales"),
         F.grouping("category_en").alias("g"),
     )
     return s.select(
@@ -207,8 +208,7 @@ def sales_by_seller(w: Warehouse) -> DataFrame:
 
 
 def _risk_by(w: Warehouse, attribute: str) -> DataFrame:
-    rows = with_attributes(w, "fact_sales", [attribute])
-    s = sales_summary(rows, [attribute], orders=False)
+    s = sliced_sales(w, [attribute])
     all_risk = grand_total(
         w.fact_sales,
         F.coalesce(F.sum(F.when(not_confirmed(), F.col("price"))), F.lit(0).cast(MONEY)),
@@ -257,7 +257,8 @@ def sales_trend(w: Warehouse) -> DataFrame:
     rows = with_attributes(w, "fact_sales", ["year", "month"])
     s = sales_summary(rows, ["year", "month"]).select("year", "month", "total_sales", "n_orders", "n_items")
     months = calendar_months(w.fact_sales.sparkSession, w.calendar)
-    joined = F.broadcast(months).join(s, ["year", "month"], "left")
+    # Sales come only from calendar days, so ``s`` has at most one row per calendar month.
+    joined = months.join(F.broadcast(s), ["year", "month"], "left")
     return joined.select(
         "year",
         "month",
@@ -267,10 +268,9 @@ def sales_trend(w: Warehouse) -> DataFrame:
 
 
 def _trend_with_items(w: Warehouse) -> DataFrame:
-    rows = with_attributes(w, "fact_sales", ["year", "month"])
-    s = sales_summary(rows, ["year", "month"], orders=False).select("year", "month", "total_sales", "n_items")
+    s = sliced_sales(w, ["year", "month"]).select("year", "month", "total_sales", "n_items")
     months = calendar_months(w.fact_sales.sparkSession, w.calendar)
-    return F.broadcast(months).join(s, ["year", "month"], "left").select(
+    return months.join(F.broadcast(s), ["year", "month"], "left").select(
         "year",
         "month",
         F.coalesce(F.col("total_sales"), F.lit(0).cast(MONEY)).alias("total_sales"),
