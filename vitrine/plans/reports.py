@@ -131,13 +131,21 @@ def top_products(w: Warehouse, n: int = 10) -> DataFrame:
 
 
 def top_customers(w: Warehouse, n: int = 10) -> DataFrame:
-    """Persons with the highest lifetime spend over all statuses, and their share of all sales."""
-    rows = with_attributes(w, "fact_sales", ["customer_unique_id"])
-    s = sales_summary(rows, ["customer_key", "customer_unique_id"])
-    top = s.orderBy(F.col("total_sales").desc_nulls_last(), F.col("customer_unique_id").asc()).limit(n)
-    order = Window.orderBy(F.col("total_sales").desc_nulls_last(), F.col("customer_unique_id").asc())
+    """Persons with the highest lifetime spend over all statuses, and their share of all sales.
+
+    Spend is summed per customer key; only the n best keys are looked up in the customer
+    dimension (ties broken by person id, so the lookup joins the tied candidates only).
+    """
+    s = sales_summary(w.fact_sales, ["customer_key"])
+    people = w.dim_customer.select("customer_key", "customer_unique_id")
+    # Keys whose spend reaches the n-th best spend: at most n plus the ties at the boundary.
+    order = [F.col("total_sales").desc_nulls_last(), F.col("customer_unique_id").asc()]
+    threshold = s.orderBy(F.col("total_sales").desc_nulls_last()).limit(n).select(F.min("total_sales")).scalar()
+    candidates = s.where(F.col("total_sales").isNull() | (F.col("total_sales") >= threshold) | threshold.isNull())
+    named = candidates.join(people, "customer_key")
+    top = named.orderBy(*order).limit(n)
     return top.select(
-        F.row_number().over(order).alias("position"),
+        F.row_number().over(Window.orderBy(*order)).alias("position"),
         "customer_unique_id",
         F.col("total_sales").alias("lifetime_sales"),
         "n_orders",
@@ -193,8 +201,10 @@ def freight_ratio_by_state(w: Warehouse) -> DataFrame:
 
 def sales_by_seller(w: Warehouse) -> DataFrame:
     """Sales, freight, items, orders and cancelled orders per seller row of the dimension."""
-    rows = with_attributes(w, "fact_sales", ["seller_id", "seller_state"])
-    s = sales_summary(rows, ["seller_key", "seller_id", "seller_state"])
+    # Measures per seller key first; the dimension then adds id and state to one row per key.
+    s = sales_summary(w.fact_sales, ["seller_key"]).join(
+        w.dim_seller.select("seller_key", "seller_id", "seller_state"), "seller_key"
+    )
     return s.select(
         "seller_key",
         "seller_id",
