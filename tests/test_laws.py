@@ -64,3 +64,13 @@ def test_keys_are_dense(spark, folder):
         key = df.columns[0]
         stats = df.agg({key: "min"}).first()[0], df.agg({key: "max"}).first()[0], df.count()
         assert stats == (1, stats[2], stats[2]) or stats[2] == 0, name
+
+
+def test_building_twice_gives_the_same_tables(spark, folder):
+    from vitrine.plans.warehouse import build_warehouse, read_staging
+
+    first = build_warehouse(spark, read_staging(spark, folder))
+    second = build_warehouse(spark, read_staging(spark, folder))
+    for name, df in first.tables().items():
+        other = second.tables()[name]
+        assert df.exceptAll(other).count() == 0 and other.exceptAll(df).count() == 0, name
