@@ -18,6 +18,7 @@ from vitrine import jobs
 
 
 def available_jobs() -> dict[str, object]:
+    """Jobs of :mod:`vitrine.jobs` that take a session and a staging folder, by name."""
     return {
         name: fn
         for name, fn in vars(jobs).items()
@@ -29,6 +30,7 @@ def available_jobs() -> dict[str, object]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job, and print or store its result."""
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="vitrine", description="Run a retail warehouse job.")
     parser.add_argument("job", choices=sorted(known))

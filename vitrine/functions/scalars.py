@@ -64,6 +64,7 @@ def iso_timestamp(c: Column | str) -> Column:
 
 
 def is_int_text(c: Column | str) -> Column:
+    """True when the text is a whole number (no decimals) within the int range."""
     c = _col(c)
     return c.rlike(INT_PATTERN) & c.try_cast("int").isNotNull()
 

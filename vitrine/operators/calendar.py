@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def as_date(value: str | dt.date) -> dt.date:
+    """An ISO date text or a date, as a date."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 

@@ -33,14 +33,17 @@ PAYMENT_DIMENSIONS = {"dim_customer", "dim_date"}
 
 
 def confirmed() -> Column:
+    """Rows whose status is exactly delivered (a NULL status is not)."""
     return F.col("order_status") == DELIVERED
 
 
 def not_confirmed() -> Column:
+    """Rows that are not confirmed, NULL status included."""
     return F.col("order_status").isNull() | (F.col("order_status") != DELIVERED)
 
 
 def money(c: Column) -> Column:
+    """Cast to the money type of sums, decimal(20,2)."""
     return c.cast(MONEY)
 
 

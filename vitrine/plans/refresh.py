@@ -21,6 +21,7 @@ from vitrine.plans.warehouse import Calendar, Staging, Warehouse
 
 
 def union_staging(old: Staging, new: Staging) -> Staging:
+    """Staging after an append: every table with the new rows added to the old ones."""
     return Staging(**{name: df.unionByName(new.tables()[name]) for name, df in old.tables().items()})
 
 

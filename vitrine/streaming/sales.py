@@ -76,6 +76,7 @@ def start_daily_sales(
 
 
 def read_daily_sales(spark: SparkSession, output: str) -> DataFrame:
+    """The running daily sales table written by :func:`start_daily_sales`."""
     return spark.read.parquet(output).select("date", "total_sales", "n_items")
 
 
