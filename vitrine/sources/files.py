@@ -34,6 +34,21 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
     return sorted(out)
 
 
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside ``folder`` (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, through the Hadoop file system of the path."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def discover_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The files directly in ``folder`` whose name ends in ``.csv`` (case-sensitive), empty ones
     included, as (path, file_name, size_bytes)."""

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrine.functions import strict_decimal
 from vitrine.plans.warehouse import Staging, Warehouse, order_context
 from vitrine.session import scratch_path
+from vitrine.sources.files import exists, list_dirs
+
+VERSION = "version"
 
 
 def _written(df: DataFrame, label: str) -> DataFrame:
@@ -60,15 +63,17 @@ def start_daily_sales(
     """Keep per-day sales and item counts for streamed items in a written table at ``output``.
 
     No watermark: an item arriving weeks late still adds to its day. The aggregation state has
-    one row per calendar day, a size fixed by the calendar. Each batch rewrites the complete
-    daily table, so replaying a batch gives the same table.
+    one row per calendar day, a size fixed by the calendar. Each batch writes the complete daily
+    table as a new version folder ``<output>/version=<batch id>``; readers take the newest
+    finished version, so they never see a half-written table, and a batch replayed after a
+    failure rewrites only its own version.
     """
     daily = daily_sales_rows(items, stg, w).groupBy("date").agg(
         F.sum("price").cast("decimal(20,2)").alias("total_sales"), F.count(F.lit(1)).alias("n_items")
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{VERSION}={batch_id:012d}")
 
     writer = daily.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -76,8 +81,15 @@ def start_daily_sales(
 
 
 def read_daily_sales(spark: SparkSession, output: str) -> DataFrame:
-    """The running daily sales table written by :func:`start_daily_sales`."""
-    return spark.read.parquet(output).select("date", "total_sales", "n_items")
+    """The newest finished version of the running daily sales table of :func:`start_daily_sales`."""
+    finished = [
+        name
+        for name in list_dirs(spark, output)
+        if name.startswith(f"{VERSION}=") and exists(spark, f"{output.rstrip('/')}/{name}/_SUCCESS")
+    ]
+    if not finished:
+        raise FileNotFoundError(f"no finished daily sales table in {output}")
+    return spark.read.parquet(f"{output.rstrip('/')}/{max(finished)}").select("date", "total_sales", "n_items")
 
 
 def start_status_counts(orders: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
