@@ -4,22 +4,32 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The folder that every executor shares: ``spark.checkpoint.dir``, or the checkpoint folder
+    set with ``spark.sparkContext.setCheckpointDir(path)``.
 
-    When the session has none (a bare local session), one is set below the SQL warehouse folder,
-    which is shared storage wherever tables are shared.
+    There is no silent fallback, since a folder on one machine's disk would lose data on a cluster.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", configured)
+        raise RuntimeError(
+            "No shared folder for written tables: start Spark with spark.checkpoint.dir set, "
+            "or call spark.sparkContext.setCheckpointDir(path) with a folder all executors reach."
+        )
     return configured.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name below the shared folder for tables a job writes for itself."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back: later steps do not run it again,
+    and a lost executor costs only its own tasks."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
