@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import quality
+from vitrine.llm import lines, quality
 from vitrine.session import stored
 
 
@@ -19,3 +19,9 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     stats = stored(stats.withColumn("row", F.struct("row.doc_id")), "text-statistics")
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality"]
     return quality.judge(stats).select("row.doc_id", *columns)
+
+
+def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier document holds: counts and a digest."""
+    cleaned = lines.drop_repeated_lines(_documents(spark, folder))
+    return cleaned.select("row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
