@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import lines, quality
+from vitrine.llm import lines, mixing, packing, quality, search, sharding, toxicity
+from vitrine.llm.bpe import BpeTokenizer, encode_documents
 from vitrine.session import stored
 
 
@@ -25,3 +28,63 @@ def dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that an earlier document holds: counts and a digest."""
     cleaned = lines.drop_repeated_lines(_documents(spark, folder))
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix by source weights takes."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source")
+    sizes = mixing.document_sizes(docs).select("row.doc_id", "source", "size", "key")
+    mixed = mixing.mix_counts(stored(sizes, "mix-sizes"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the external shuffle puts every document: its shard and its place there."""
+    written = sharding.scratch_shards(_documents(spark, folder), shards=8)
+    text = F.col("row.text")
+    return written.select(
+        "row.doc_id",
+        sharding.text_bytes(text).alias("size"),
+        F.crc32(F.encode(F.coalesce(text, F.lit("")), "UTF-8")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def encode_corpus(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of its ids and of the text decoded from them.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one TOKENIZER_DIR names.
+    """
+    tokenizer = BpeTokenizer(spark, f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    encoded = encode_documents(_documents(spark, folder), tokenizer)
+    return encoded.select(
+        "row.doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def pack_corpus(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents as packed rows of token ids."""
+    ranks = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    return packing.pack_documents(_documents(spark, folder), ranks)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labelled ones."""
+    docs = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~held_out)
+    model = toxicity.fit_on_sample(docs.join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best partners, among all vectors, of every fiftieth vector."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return search.top_k(table, F.col("id") % 50 == 0, k=5)
