@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import lines, mixing, packing, quality, search, sharding, toxicity
+from vitrine.llm import lines, mixing, near_duplicates, packing, quality, search, sharding, toxicity
 from vitrine.llm.bpe import BpeTokenizer, encode_documents
 from vitrine.session import stored
 
@@ -88,3 +88,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best partners, among all vectors, of every fiftieth vector."""
     table = spark.read.parquet(f"{folder}/embeddings.parquet")
     return search.top_k(table, F.col("id") % 50 == 0, k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of three-word shingles and the smallest id it is linked with, by
+    chains of documents that share nine tenths of their shingles."""
+    documents, groups = near_duplicates.group_documents(_documents(spark, folder), size=3, percent=90)
+    component = F.coalesce("component", "owner")
+    no_id = lambda c: F.when(c != near_duplicates.LAST_ID, c)
+    return documents.join(groups, "set_id", "left").select(
+        no_id(F.col("owner")).alias("doc_id"), F.col("n").alias("n_shingles"), no_id(component).alias("component_id")
+    )

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 BITS = 20
 SIZES = (4, 6)
-MAX_ROWS = 12_000
-FEATURES = 30_000
+MAX_ROWS = 8_000
+FEATURES = 1_000
 
 
 def ngram_slots(text: str | None) -> np.ndarray:
@@ -52,7 +52,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[telling].sum(), -40, 40))))
 
 
-def fit(texts: list[str | None], labels: np.ndarray, features: int = FEATURES, steps: int = 300) -> ToxicityModel:
+def fit(texts: list[str | None], labels: np.ndarray, features: int = FEATURES, steps: int = 150) -> ToxicityModel:
     """Learn from texts in memory, labelled 0 or 1; with one class only, the model says its share."""
     labels = np.asarray(labels, np.float64)
     prior = (labels.sum() + 0.5) / (len(labels) + 1)
