@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import lines, mixing, near_duplicates, packing, quality, search, sharding, toxicity
+from vitrine.llm import lines, mixing, near_duplicates, packing, pseudonyms, quality, search, sharding, toxicity
 from vitrine.llm.bpe import BpeTokenizer, encode_documents
 from vitrine.session import stored
 
@@ -99,3 +100,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return documents.join(groups, "set_id", "left").select(
         no_id(F.col("owner")).alias("doc_id"), F.col("n").alias("n_shingles"), no_id(component).alias("component_id")
     )
+
+
+def pseudonymise_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every text with pseudonyms for personal values. Without a ``key``, a new one links the values
+    of this run only and is then forgotten."""
+    replaced = pseudonyms.pseudonymise(_documents(spark, folder), key or secrets.token_hex(32))
+    return replaced.select("row.doc_id", "text", "found")
