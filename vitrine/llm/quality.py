@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.text import WHITE, bind, words
+from vitrine.session import stored
 
 SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW = 5
@@ -136,7 +137,8 @@ def fit_rules(votes: DataFrame, rules: list[str], steps: int = 100, tolerance: f
 def judge(stats: DataFrame, model: RuleModel | None = None) -> DataFrame:
     """Add ``base_failed``, ``quality`` (posterior) and ``kept`` to :func:`text_statistics` rows.
 
-    The model is fitted on the rows that pass the base checks unless one is given.
+    The model is fitted on the rows that pass the base checks unless one is given. Pass a written
+    table: each condition here would otherwise work the statistics out of the texts again.
     """
     rules = rule_votes()
     voted = stats.withColumn("base_failed", base_failed()).withColumns({f"vote_{r}": v for r, v in rules.items()})
@@ -154,4 +156,4 @@ def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
 
     NULL, empty and very short texts are rejected; repeated rows share one fate.
     """
-    return judge(text_statistics(docs, text)).where("kept").select("row.*")
+    return judge(stored(text_statistics(docs, text), "text-statistics")).where("kept").select("row.*")
