@@ -96,3 +96,9 @@ def test_names_and_fallback(spark):
         fallback("a", default="z").alias("g"),
     ).first()
     assert (row.m, row.w, row.f, row.g) == ("January", "Friday", "b", "z")
+
+
+def test_trailing_line_breaks_are_not_part_of_a_number_or_time(spark):
+    rows = spark.createDataFrame([("5\n", "2018-01-01 10:00:00\n")], "n string, t string")
+    found = rows.select(is_int_text("n").alias("n"), iso_timestamp("t").alias("t")).first()
+    assert found.n is False and found.t is None

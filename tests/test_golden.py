@@ -1,5 +1,6 @@
 """Edge cases of the builders, measures and checks on the invented staging set."""
 
+import dataclasses
 from decimal import Decimal
 
 import pytest
@@ -136,3 +137,9 @@ def test_slice_with_filter_and_both_facts(wh):
     }
     seller_slice = reports.slice_measures(w, ["total_sales", "n_items"], ["seller_state"])
     assert {r.seller_state: r.n_items for r in seller_slice.collect()} == {"SP": 3, "RJ": 2}
+
+
+def test_freight_ratio_has_its_overall_row_without_sales(wh):
+    _, w = wh
+    empty = dataclasses.replace(w, fact_sales=w.fact_sales.where("false"))
+    assert [r.level for r in reports.freight_ratio(empty).collect()] == ["overall"]

@@ -84,6 +84,42 @@ def test_unknown_column_and_long_row_fail(spark, folder):
     assert read_csv_raw(spark, short_row, SELLERS).first().seller_city is None
 
 
+def test_surplus_fields_fail_wherever_they_stand(spark, folder):
+    # Made-up rows whose surplus fields are empty, last, or follow a quoted separator.
+    for name, row in {"d.csv": "s1,x,", "e.csv": "s2,y,,lost", "f.csv": 's3,"a,b",'}.items():
+        path = write(folder, name, f"seller_id,seller_city\n{row}\n")
+        with pytest.raises(Exception, match="more fields"):
+            read_csv_raw(spark, path, SELLERS).collect()
+    fits = write(folder, "g.csv", 'seller_id,seller_city,seller_state\ns1,"a,b,c,d"\n')
+    assert read_csv_raw(spark, fits, SELLERS).first().seller_city == "a,b,c,d"
+
+
+def test_quoted_line_breaks_are_kept_in_any_table(spark, folder):
+    path = write(folder, "h.csv", 'seller_id,seller_city\ns1,"two\nlines"\ns2,one\n')
+    assert {tuple(r) for r in read_csv_raw(spark, path, SELLERS).select("seller_id", "seller_city").collect()} == {
+        ("s1", "two\nlines"),
+        ("s2", "one"),
+    }
+
+
+def test_each_file_of_a_list_is_bound_by_its_own_header(spark, folder):
+    paths = [write(folder, "i.csv", "seller_id,seller_city\ns1,x\n"), write(folder, "j.csv", "seller_city,seller_id\r\ny,s2\r\n")]
+    assert {tuple(r) for r in read_csv_raw(spark, paths, SELLERS).select("seller_id", "seller_city").collect()} == {("s1", "x"), ("s2", "y")}
+
+
+def test_files_dated_1970_are_ingested(spark, folder):
+    from vitrine.streaming.ingest import read_ingested, start_ingest
+
+    landing = os.path.join(folder, "landing")
+    os.mkdir(landing)
+    for i in range(3):
+        path = write(landing, f"{i}.csv", f"seller_id\ns{i}\n")
+        if i:
+            os.utime(path, (i, i))
+    start_ingest(spark, landing, "sellers", os.path.join(folder, "progress"), os.path.join(folder, "out"), max_files_per_trigger=2).awaitTermination()
+    assert read_ingested(spark, os.path.join(folder, "out"), "sellers").count() == 3
+
+
 def test_discovery_is_exact_and_flat(spark, folder):
     for name in ["a.csv", "b.CSV", "c.csv.gz", "d.txt", "_e.csv"]:
         write(folder, name, "x\n1\n")
@@ -174,10 +210,12 @@ def test_date_partitioned_facts_prune_by_calendar(spark):
     from vitrine.plans.warehouse import read_warehouse
 
     stg = staging_from_rows(spark)
-    w = build_warehouse(spark, stg, Calendar.of())
+    w = build_warehouse(spark, stg, Calendar.of("2016-01-01", "2019-12-31"))
     root = tempfile.mkdtemp(prefix="vitrine-pub-part-")
     publish_warehouse(w, root, "wh_partitioned_test", partition_facts_by_date=True)
+    assert spark.table("wh_partitioned_test.fact_sales").count() == w.fact_sales.count()
     back = read_warehouse(spark, root)
+    assert back.calendar == Calendar.of("2016-01-01", "2019-12-31")
     assert back.fact_sales.columns == w.fact_sales.columns
     assert back.fact_payments.columns == w.fact_payments.columns
     assert back.fact_sales.exceptAll(w.fact_sales).count() == 0

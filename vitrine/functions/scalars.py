@@ -33,9 +33,9 @@ MISSING_VALUE_TOKENS: tuple[str, ...] = (
 )
 
 # Zone-less ISO date-time: a date, a space or "T", then hours, minutes and seconds.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 # A whole number: optional sign and digits only ("1.0" is not one).
-INT_PATTERN = r"^[+-]?\d+$"
+INT_PATTERN = r"^[+-]?\d+\z"
 
 
 def _col(c: Column | str) -> Column:

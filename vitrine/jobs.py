@@ -238,11 +238,11 @@ def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse from ``folder``, check it and publish it below the shared folder,
+    """Build the warehouse anew from ``folder``, check it and publish it below the shared folder,
     replacing any earlier version there; report rows stored per table."""
     from vitrine.sources.warehouse_store import publish_warehouse
 
-    return publish_warehouse(warehouse(spark, folder), scratch_path(spark, "warehouse"))
+    return publish_warehouse(warehouse(spark, folder, rebuild=True), scratch_path(spark, "warehouse"))
 
 
 def export_warehouse_jdbc(spark: SparkSession, folder: str) -> DataFrame:

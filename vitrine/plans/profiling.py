@@ -17,9 +17,9 @@ from vitrine.functions import is_iso_timestamp_text
 from vitrine.operators import flag_duplicates
 
 # A 64-bit integer: optional minus sign and digits (leading zeros allowed).
-BIGINT_PATTERN = r"^-?\d+$"
+BIGINT_PATTERN = r"^-?\d+\z"
 # A floating number: optional sign, digits with at most one decimal point, optional exponent.
-DOUBLE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DOUBLE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -68,7 +68,7 @@ def _text_type(c: Column) -> Column:
     all_of = lambda pred: F.coalesce(F.bool_and(F.when(present, pred)), F.lit(False))
     is_bigint = c.rlike(BIGINT_PATTERN) & c.try_cast("bigint").isNotNull()
     is_double = c.rlike(DOUBLE_PATTERN)
-    is_ts = is_iso_timestamp_text(c)
+    is_ts = is_iso_timestamp_text(c) & (F.substring(c, 11, 1) == " ")
     return (
         F.when(all_of(is_bigint), "bigint")
         .when(all_of(is_double), "double")

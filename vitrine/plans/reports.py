@@ -171,15 +171,14 @@ def sales_by_city(w: Warehouse) -> DataFrame:
 
 def freight_ratio(w: Warehouse) -> DataFrame:
     """Freight as a share of sales: one overall row and one row per English category."""
-    per_category = sliced_sales(w, ["category_en"])
-    s = per_category.rollup("category_en").agg(
-        money(F.sum("total_freight")).alias("total_freight"),
-        money(F.sum("total_sales")).alias("total_sales"),
-        F.grouping("category_en").alias("g"),
-    )
+    sums = [money(F.sum(c)).alias(c) for c in ("total_freight", "total_sales")]
+    per_category = sliced_sales(w, ["category_en"]).groupBy("category_en").agg(*sums)
+    # A global aggregate has its row even when there are no sales.
+    overall = per_category.agg(*sums).select(F.lit("overall").alias("level"), F.lit(None).cast("string").alias("category_en"), "*")
+    s = overall.unionByName(per_category.select(F.lit("category").alias("level"), "*"))
     return s.select(
-        F.when(F.col("g") == 1, F.lit("overall")).otherwise(F.lit("category")).alias("level"),
-        F.when(F.col("g") == 0, F.col("category_en")).alias("category_en"),
+        "level",
+        "category_en",
         "total_freight",
         "total_sales",
         ratio(F.col("total_freight"), F.col("total_sales")).alias("freight_ratio"),

@@ -323,10 +323,16 @@ def build_warehouse(spark: SparkSession, stg: Staging, calendar: Calendar | None
 
 
 def read_warehouse(spark: SparkSession, root: str, calendar: Calendar | None = None) -> Warehouse:
-    """A warehouse stored by :func:`vitrine.sources.warehouse_store.publish_warehouse` under ``root``."""
+    """A warehouse stored by :func:`vitrine.sources.warehouse_store.publish_warehouse` under ``root``.
+
+    Its calendar is the stored one unless another is given.
+    """
     root = root.rstrip("/")
     tables = {name: spark.read.parquet(f"{root}/{name}") for name in WAREHOUSE_TABLES}
     # A fact stored by date lists date_key last; put every column back in its declared place.
     for name, columns in FACT_COLUMNS.items():
         tables[name] = tables[name].select(*columns)
-    return Warehouse(**tables, calendar=calendar or Calendar.of())
+    if calendar is None:
+        first, last = tables["dim_date"].agg(F.min("date"), F.max("date")).first()
+        calendar = Calendar.of(first, last)
+    return Warehouse(**tables, calendar=calendar)

@@ -6,13 +6,16 @@ Staging keeps every value as text; profiling reads the same files with inferred
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import missing_to_null
 from vitrine.schemas import TextTable
 
-_EXTRA = "__extra_field"
+_MALFORMED = "__malformed_record"
+QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 class LayoutError(ValueError):
@@ -56,17 +59,13 @@ def discover_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "path string, file_name string, size_bytes bigint")
 
 
-def _first_path(path: str | list[str]) -> str:
-    return path if isinstance(path, str) else path[0]
-
-
-def records_end_with_lf(spark: SparkSession, path: str | list[str]) -> bool:
+def records_end_with_lf(spark: SparkSession, path: str) -> bool:
     """True when the header line ends in a bare LF (not CR LF).
 
     Such files are parsed with LF as the only record separator, so that a CR LF inside a quoted
     value is kept byte for byte instead of being normalised.
     """
-    first = spark.read.option("lineSep", "\n").text(_first_path(path)).limit(1).collect()
+    first = spark.read.option("lineSep", "\n").text(path).limit(1).collect()
     return bool(first) and not first[0][0].endswith("\r")
 
 
@@ -82,7 +81,13 @@ def _reader(spark: SparkSession, multi_line: bool, lf_records: bool = False):
     )
 
 
-def header_of(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> list[str]:
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value may run over several lines: some line holds an odd number of quotes."""
+    lines = spark.read.text(path)
+    return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
+def header_of(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
     """Column names of the file's header line (a leading byte-order mark is dropped)."""
     return [c.lstrip("﻿") for c in _reader(spark, multi_line).csv(path).columns]
 
@@ -98,33 +103,41 @@ def read_csv_raw(
 
     Columns come out in declared order. A declared column missing from the header is NULL; a
     header column that is not declared is an error. Missing-value tokens become NULL. Short rows
-    are padded with NULL; a row with more fields than the header stops the job (``strict``) or
-    loses its extra fields. Quoted line breaks are parsed when ``multi_line`` (by default the
-    layout's setting).
+    are padded with NULL; a row with more fields than the header stops the job (``strict``), even
+    if the surplus ones are empty, or loses its extra fields. Each file of a list is bound by its
+    own header. A file is parsed as ``multi_line`` (one task per file) if the layout says so or a
+    quoted value in it holds a line break, unless the caller decides.
     """
-    multi_line = layout.multi_line if multi_line is None else multi_line
+    if not isinstance(path, str):
+        frames = [read_csv_raw(spark, p, layout, strict, multi_line) for p in path]
+        return reduce(DataFrame.unionByName, frames)
+    if multi_line is None:
+        multi_line = layout.multi_line or has_quoted_line_breaks(spark, path)
     header = header_of(spark, path, multi_line)
     lf_records = records_end_with_lf(spark, path)
     unknown = [c for c in header if c not in layout.column_names]
     if unknown:
         raise LayoutError(f"{path}: columns not in {layout.name}: {unknown}")
-    schema = ", ".join(f"`{c}` string" for c in header) + f", `{_EXTRA}` string"
-    raw = _reader(spark, multi_line, lf_records).option("mode", "PERMISSIVE").option("enforceSchema", True).schema(schema).csv(path)
-    extra = F.col(_EXTRA)
-    if strict:
-        guard = F.when(extra.isNotNull(), F.raise_error(F.lit(f"row with more fields than the header in {path}")))
-        raw = raw.withColumn(_EXTRA, guard)
+    schema = ", ".join(f"`{c}` string" for c in [*header, _MALFORMED])
+    reader = _reader(spark, multi_line, lf_records).option("mode", "PERMISSIVE").option("enforceSchema", True)
+    raw = reader.option("columnNameOfCorruptRecord", _MALFORMED).schema(schema).csv(path)
+    # Records are malformed when they have too few fields or too many; separators tell which.
+    separators = F.regexp_count(F.regexp_replace(_MALFORMED, QUOTED, ""), F.lit(","))
+    surplus = F.col(_MALFORMED).isNotNull() & (separators >= len(header))
+    # Naming the row also makes every query read a column of values, which Spark requires here.
+    start = F.coalesce(F.col(f"`{header[0]}`"), F.lit(""))
+    error = F.raise_error(F.concat(F.lit(f"row with more fields than the header in {path}, starting with "), start)).cast("boolean")
     cols = []
     for c in layout.column_names:
         value = missing_to_null(F.col(f"`{c}`")) if c in header else F.lit(None).cast("string")
         cols.append(value.alias(c))
     if strict:
         # Keep the guard in the plan so that the check runs on every row that is read.
-        return raw.select(*cols, extra).where(extra.isNull()).drop(_EXTRA)
+        return raw.where(F.when(surplus, error).otherwise(True)).select(*cols)
     return raw.select(*cols)
 
 
-def read_csv_inferred(spark: SparkSession, path: str | list[str], multi_line: bool = True) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a raw export with column types inferred from the values, for profiling.
 
     Empty fields are NULL; missing-value tokens in text columns become NULL too.

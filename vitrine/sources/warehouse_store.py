@@ -86,5 +86,7 @@ def publish_warehouse(
             writer = writer.partitionBy("date_key")
         writer.parquet(path)
         register(spark, f"`{namespace}`.`{name}`", path)
+        if partition_facts_by_date and name in FACTS:
+            spark.catalog.recoverPartitions(f"{namespace}.{name}")
         counts.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

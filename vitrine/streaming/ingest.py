@@ -20,7 +20,6 @@ def start_ingest(
     output: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
-    max_file_age: str = "3650d",
 ) -> StreamingQuery:
     """Stream new ``.csv`` files of ``landing`` into the staging table stored at ``output``.
 
@@ -34,9 +33,9 @@ def start_ingest(
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("pathGlobFilter", "*.csv")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        # A late export may keep an old modification time; by default files older than a week
-        # before the newest one are skipped. Remember names for ten years instead.
-        .option("maxFileAge", max_file_age)
+        # Files this much older than the newest one are skipped, by default a week. A late export
+        # may keep any modification time, back to 1970 if its archive stored none.
+        .option("maxFileAge", "365000d")
         .load(landing)
         .select("path")
     )
