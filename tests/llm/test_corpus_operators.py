@@ -187,6 +187,18 @@ def test_toxicity_on_held_out_labels(spark, sf001):
     assert 0 <= model.score(None) == model.score("") <= 1
 
 
+def test_rare_insults_count_beside_common_ones():
+    # Made-up words stand for 150 common insults, in 20 training texts each, and 100 rare ones, in 8.
+    draw = random.Random(4)
+    word = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+    plain, common, rare = ([word() for _ in range(n)] for n in (2000, 150, 100))
+    text = lambda *extra: " ".join(draw.sample([*draw.choices(plain, k=60), *extra], 60 + len(extra)))
+    toxic = [text(insult) for insult in common * 20 + rare * 8]
+    model = toxicity.fit([*toxic, *(text() for _ in range(4000))], np.repeat([1, 0], [len(toxic), 4000]))
+    assert sum(model.score(text(insult)) >= 0.5 for insult in rare) >= 90
+    assert sum(model.score(text()) < 0.5 for _ in range(100)) >= 90
+
+
 def test_pseudonyms_keep_format_and_link_documents(spark, nothing):
     text = "Ann.7@mail.example, 10.0.255.3; +1 (017) 555-7713, 1999-12-31 31/12/1999 123-45-6789 4111 1111 1111 1111 end"
     same = "not 2021-02-30, not 4111 1111 1111 1112, not 1.2.3.400."

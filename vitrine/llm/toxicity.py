@@ -1,13 +1,15 @@
-"""Score texts for toxicity with a linear model of character n-grams.
+"""Score texts for toxicity by the character n-grams they contain.
 
-Every n-gram that a text contains is a feature, scaled by its naive Bayes log-count ratio: how much
-more often toxic than other texts contain it. A logistic regression on the scaled features learns
-how far to trust each ratio (Wang and Manning's NBSVM, with logistic loss). Scoring reads whole
-texts and needs only the learned weights, one table of fixed size.
+Every n-gram of the training texts is evidence: the log of how much more often toxic than other texts
+contain it, however rare it is. How far to trust evidence of each strength is learned by logistic
+regression on texts that took no part in the counts, since an n-gram seen once fits its own text
+perfectly and tells little about others. Scoring reads whole texts and needs only the resulting
+weights, one table of fixed size.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 
 BITS = 20
 SIZES = (4, 6)
-MAX_ROWS = 8_000
-FEATURES = 1_000
+MAX_ROWS = 12_000
+FOLDS = 10
+LEVELS = (-3, -2, -1, 0, 1, 1.5, 2, 2.5, 3, 4, 6, 9)  # in standard errors
 
 
 def ngram_slots(text: str | None) -> np.ndarray:
@@ -52,39 +55,64 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[telling].sum(), -40, 40))))
 
 
-def fit(texts: list[str | None], labels: np.ndarray, features: int = FEATURES, steps: int = 150) -> ToxicityModel:
+def _evidence(counts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log ratio, the same in standard errors, and the level of strength, for every slot.
+
+    ``counts`` holds how many of the ``rows`` of either label contain each n-gram; one imagined text
+    of average toxicity is added, so that an n-gram never seen tells nothing.
+    """
+    share = (rows + 1) / (rows.sum() + 2)
+    clean, toxic = counts + share[:, None]
+    ratio = np.log(toxic / (rows[1] + 1)) - np.log(clean / (rows[0] + 1))
+    ratio[counts.sum(axis=0) == 0] = 0
+    errors = ratio / np.sqrt(1 / toxic + 1 / clean)
+    return ratio, errors, np.digitize(errors, LEVELS)
+
+
+def _trust(sums: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression by Newton's method: a factor for each column of ``sums``, and the bias.
+
+    What is learned for a level is its difference to the next weaker one, so that evidence stronger
+    than any in ``sums`` is trusted like the strongest there.
+    """
+    side, far = np.digitize(np.arange(len(LEVELS) + 1), [LEVELS.index(0) + 1]), np.arange(len(LEVELS) + 1)
+    beyond = (side[:, None] == side) & np.where(side == 1, far[:, None] >= far, far[:, None] <= far)
+    steps = np.kron(np.eye(2), beyond)
+    sums = sums @ steps
+    scale = sums.std(axis=0) + 1e-9
+    x = np.column_stack([sums / scale, np.ones(len(labels))])
+    pull = np.append(np.full(sums.shape[1], 0.1), 1e-9)
+    w = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(pull), x.T @ (p - labels) + pull * w)
+    return steps @ (w[:-1] / scale), float(w[-1])
+
+
+def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
     """Learn from texts in memory, labelled 0 or 1; with one class only, the model says its share."""
-    labels = np.asarray(labels, np.float64)
-    prior = (labels.sum() + 0.5) / (len(labels) + 1)
-    empty = ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(prior / (1 - prior))))
-    if not 0 < labels.sum() < len(labels):
-        return empty
-    counts = np.ones((2, 1 << BITS))
-    for text, label in zip(texts, labels, strict=True):
-        counts[int(label), np.unique(ngram_slots(text))] += 1
-    rates = counts / counts.sum(axis=1, keepdims=True)
-    ratio = np.log(rates[1] / rates[0])
-    # The n-grams whose presence moves the odds of most training texts.
-    worth = np.abs(ratio) * np.abs(counts[1] / labels.sum() - counts[0] / (len(labels) - labels.sum()))
-    chosen = np.sort(np.argsort(-worth, kind="stable")[:features])
-    place = np.full(1 << BITS, -1)
-    place[chosen] = np.arange(len(chosen))
-    found = [p[p >= 0] for p in (place[np.unique(ngram_slots(t))] for t in texts)]
-    doc = np.repeat(np.arange(len(found)), [len(f) for f in found])
-    feature = np.concatenate(found)
-    value = ratio[chosen][feature]
-    w, b = np.zeros(len(chosen)), empty.bias
-    m, v = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
-    for step in range(1, steps + 1):  # Adam over all rows, with a small pull towards zero
-        odds = b + np.bincount(doc, w[feature] * value, len(found))
-        error = (1 / (1 + np.exp(-np.clip(odds, -40, 40))) - labels) / len(labels)
-        slope = np.append(np.bincount(feature, error[doc] * value, len(chosen)) + 1e-5 * w, error.sum())
-        m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
-        move = 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
-        w, b = w - move[:-1], b - move[-1]
-    weights = np.zeros(1 << BITS, np.float32)
-    weights[chosen] = w * ratio[chosen]
-    return ToxicityModel(weights, float(b))
+    labels = np.asarray(labels, np.int64)
+    rows = np.bincount(labels, minlength=2)
+    if not rows.all():
+        prior = (rows[1] + 0.5) / (len(labels) + 1)
+        return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(prior / (1 - prior))))
+    # Copies of a text share a fold, so none is judged by its own copy.
+    fold = np.array([zlib.crc32((t or "").encode("utf-8", "surrogatepass")) % FOLDS for t in texts])
+    found = [np.unique(ngram_slots(t)) for t in texts]
+    counts = np.zeros((FOLDS, 2, 1 << BITS), np.float32)
+    for slots, k, label in zip(found, fold, labels, strict=True):
+        counts[k, label, slots] += 1
+    total = counts.sum(axis=0)
+    levels = len(LEVELS) + 1
+    sums = np.zeros((len(texts), 2 * levels))
+    for k in range(FOLDS):
+        ratio, errors, level = _evidence(total - counts[k], np.bincount(labels[fold != k], minlength=2))
+        for i in np.flatnonzero(fold == k):
+            at = level[found[i]]
+            sums[i] = np.append(np.bincount(at, ratio[found[i]], levels), np.bincount(at, errors[found[i]], levels))
+    trust, bias = _trust(sums, labels)
+    ratio, errors, level = _evidence(total, rows)
+    return ToxicityModel((trust[level] * ratio + trust[levels + level] * errors).astype(np.float32), bias)
 
 
 def fit_on_sample(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = MAX_ROWS, seed: int = 5) -> ToxicityModel:
