@@ -75,6 +75,14 @@ def test_groups_equal_brute_force(docs, rows, nothing, size, percent):
     assert near_duplicates.keep_one_of_each_group(nothing).count() == 0
 
 
+@pytest.mark.parametrize(("size", "percent", "n"), [(3, 90, 11), (5, 80, 8), (5, 80, 9)])
+def test_short_text_is_linked_with_itself_plus_a_word(spark, size, percent, n):
+    text = " ".join(f"w{i}" for i in range(n))
+    table = spark.createDataFrame([(1, text), (2, text + " more"), (3, "something else " * n)], "doc_id int, text string")
+    documents, groups = near_duplicates.group_documents(table, size=size, percent=percent)
+    assert {r["owner"]: r["component"] for r in documents.join(groups, "set_id").collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_lines_of_earlier_documents_go(docs, rows, nothing):
     ids = lambda d: lines.LAST_ID if d is None else d
     key = lambda line: _lower(line.strip(WHITE))

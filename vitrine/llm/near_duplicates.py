@@ -156,8 +156,8 @@ def group_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = stored(found, "shingle-sets")
     documents = found.select("owner", "n", "set_id")
     first = stored(documents.where("n > 0").groupBy("set_id").agg(F.min("owner").alias("owner")), "first-documents")
-    # Different sets can only be similar if one more shingle in the union is few enough.
-    sets = found.where(_may_differ(percent) > 0).join(first, ["set_id", "owner"])
+    # The most similar set that differs has one shingle more.
+    sets = found.where(100 * F.col("n") >= percent * (F.col("n") + 1)).join(first, ["set_id", "owner"])
     suspects = stored(_suspects(sets, percent), "suspects")
     whole = docs.select(owner, docs[text].alias("text")).join(suspects, "owner")
     whole = whole.select(F.col("set_id").alias("wanted"), described_sets(F.col("text"), size, full=True).alias("set"))
