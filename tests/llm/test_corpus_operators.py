@@ -117,6 +117,16 @@ def test_statistics_and_verdict(docs, rows, nothing):
     assert quality.keep_good_documents(nothing).count() == 0
 
 
+@pytest.mark.parametrize("times", [1, 100])
+def test_junk_is_rejected_at_any_table_size(spark, times):
+    # Votes of plain prose, of prose with repeated words, and of one text full of symbols and repeats.
+    rows = [(1, 0, 0)] * 400 + [(1, 0, -1)] * 24 + [(0, -1, 0)] * 20 + [(0, -1, -1)]
+    votes = spark.createDataFrame(rows * times, "prose int, symbols int, repetition int")
+    model = quality.fit_rules(votes, votes.columns)
+    assert all(model.weight(r) >= 0 for r in votes.columns)
+    assert votes.where("symbols = -1 and repetition = -1").select(model.posterior().alias("p")).first()["p"] < 0.5
+
+
 def test_ids_equal_the_library(spark, docs, rows):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     library = Tokenizer.from_file(path)

@@ -126,7 +126,8 @@ def fit_rules(votes: DataFrame, rules: list[str], steps: int = 100, tolerance: f
                 if v:
                     right[r] += n * (good if v > 0 else 1 - good)
                     cast[r] += n
-        new = RuleModel({r: min(max(right[r] / cast[r], 0.05), 0.999) for r in rules})
+        # A rule can lose its say, but a vote never counts for the other side.
+        new = RuleModel({r: min(max(right[r] / cast[r], 0.5), 0.999) for r in rules})
         moved = max(abs(new.accuracy[r] - model.accuracy[r]) for r in rules)
         model = new
         if moved < tolerance:
