@@ -46,9 +46,9 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document; TOKENIZER_DIR names the folder of tokenizer files."""
+    """Token ids of every document and the text decoded from them; TOKENIZER_DIR names the folder of tokenizer files."""
     tokenizer = BpeTokenizer(spark, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
-    return encode_documents(docs, tokenizer).select("row.doc_id", "row.source", F.size("ids").alias("n_tokens"), "ids")
+    return encode_documents(docs, tokenizer).select("row.doc_id", "row.source", F.size("ids").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [

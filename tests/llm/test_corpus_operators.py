@@ -249,7 +249,7 @@ def test_every_stage_takes_odd_and_empty_tables(spark, docs, nothing):
         for table in (docs, nothing):
             out = stage(spark, table, "")
             assert out.count() <= 3 * table.count(), name
-            assert name == "BPE encoding" or out.columns == table.columns
+            assert out.columns == (["doc_id", "source", "n_tokens", "ids", "decoded"] if name == "BPE encoding" else table.columns)
 
 
 def test_digest_is_of_the_joined_ids(spark, sf0001):
