@@ -239,6 +239,20 @@ def test_pseudonyms_keep_format_and_link_documents(spark, nothing):
     assert pseudonyms.pseudonymise(nothing, "k").count() == 0
 
 
+def test_cards_are_found_beside_other_numbers(spark):
+    # Well-known test card numbers, and a made-up one of 19 digits.
+    cards = ["4111 1111 1111 1111", "4111111111111111", "3782 822463 10005", "4000-0000-0000-0002"]
+    around = ["{}", "{} 12/25", "{} 123", "12 {}", "123 {} 7", "2024 {}", "{} 1225", "{} 10.0.0.1", "10.0.0.1 {}", "{} 415 555 0100"]
+    texts = [(a, c, a.format(c)) for a in around for c in cards] + [("{}", "6000 0000 0000 0000 004", "6000 0000 0000 0000 004")]
+    table = spark.createDataFrame(texts, "around string, card string, text string")
+    for r in pseudonyms.pseudonymise(table, "a key for tests").collect():
+        row, found = r["row"], {f["kind"]: f["pseudonym"] for f in r["found"]}
+        assert row["card"] not in r["text"] and len(found["card"]) == len(row["card"]), row["text"]
+        assert ("ip" in found) == ("10.0.0.1" in row["text"]) and ("phone" in found) == ("555" in row["text"]), row["text"]
+        if len(found) == 1:
+            assert r["text"] == row["around"].format(found["card"])
+
+
 def test_permutation_gives_every_value_once(spark):
     values = spark.range(17 * 9).select(pseudonyms.feistel(F.array(F.floor(F.col("id") / 9), F.col("id") % 9), F.array(F.lit(17), F.lit(9)), "k").alias("v"))
     assert {tuple(r["v"]) for r in values.collect()} == {(a, b) for a in range(17) for b in range(9)}

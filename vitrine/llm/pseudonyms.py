@@ -24,7 +24,11 @@ DAY_FIRST = r"(?<![\w/])\d\d/\d\d/(?:19|20)\d\d(?![\w/])"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
 PLUS_PHONE = r"(?<![\w+])\+\d{1,3}(?:[ .-]?\d){7,12}(?!\w)"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
+# Unbroken, or in the groups printed on cards. A group of three or four digits after 4-4-4-4 may belong
+# to the card or be a number beside it, which the checksum tells.
+_FOURS = r"\d{4}(?:[ -]\d{4}){3}"
+_BESIDE = r"[ -]\d{3}(?![\w-]|[ .]\d)|[ -]\d{4}(?![\w-]|\.\d| \d{4})"
+CARD = rf"(?<![\w-])(?:\d{{13,19}}|{_FOURS}(?:{_BESIDE})?|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}|\d{{4}}(?:[ -]\d{{3}}){{3}}|\d{{6}}[ -]\d{{13}})(?![\w-])"
 PATTERNS = {
     "email": EMAIL,
     "ip": IP,
@@ -114,6 +118,23 @@ def _checksum_right(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
+def _card_start(value: Column) -> Column:
+    """Where the card starts in a match of ``CARD``: after a number of four digits, or at once.
+
+    If both readings have a right checksum, the first digit decides: most cards begin with 3 to 6.
+    """
+    right = lambda v: _checksum_right(F.regexp_replace(v, r"\D", ""))
+    second = value.rlike(rf"^{_FOURS}[ -]\d{{4}}$") & right(F.substr(value, F.lit(6)))
+    second = second & ~(right(F.left(value, F.lit(19))) & value.rlike("^[3-6]"))
+    return F.when(second, 6).otherwise(1)
+
+
+def _card_length(value: Column) -> Column:
+    """How long the card is that ``value`` starts with: 4-4-4-4 if that has a right checksum."""
+    fours = value.rlike(rf"^{_FOURS}[ -]") & _checksum_right(F.regexp_replace(F.left(value, F.lit(19)), r"\D", ""))
+    return F.when(fours, 19).otherwise(F.char_length(value))
+
+
 def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted and the last makes the checksum right again; NULL if
     the value's own checksum is wrong."""
@@ -125,8 +146,21 @@ def _card(value: Column, key: str) -> Column:
     return F.when(_checksum_right(digits(value)), bind(body, lambda b: F.concat(b, F.get(checked(b), F.lit(0)))))
 
 
-def _replacement(value: Column, key: str) -> Column:
-    """``kind``, ``value`` as found and its ``pseudonym``, NULL where validation fails."""
+def _replacement(match: Column, key: str) -> Column:
+    """``kind``, ``value`` as found and its ``pseudonym``, NULL where validation fails; ``before`` and
+    ``after`` hold numbers matched beside a card."""
+    card = match.rlike(f"^(?:{CARD})$")
+
+    def parts(start: Column) -> Column:
+        rest = F.substr(match, start)
+        length = F.when(card, _card_length(rest)).otherwise(F.char_length(rest))
+        before, after = F.left(match, start - 1), F.substr(rest, length + 1)
+        return bind(F.left(rest, length), lambda value: _pseudonym(value, key, before, after))
+
+    return bind(F.when(card, _card_start(match)).otherwise(1), parts)
+
+
+def _pseudonym(value: Column, key: str, before: Column, after: Column) -> Column:
     makers = {
         "email": _email,
         "ip": _ip,
@@ -142,7 +176,7 @@ def _replacement(value: Column, key: str) -> Column:
         kind = F.when(whole, name).otherwise(kind)
         # Each kind has its own permutation.
         new = F.when(whole, makers[name](value, f"{name}|{key}")).otherwise(new)
-    return F.struct(kind.alias("kind"), value.alias("value"), new.alias("pseudonym"))
+    return F.struct(kind.alias("kind"), value.alias("value"), new.alias("pseudonym"), before.alias("before"), after.alias("after"))
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -160,7 +194,7 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     # Held in an array and exploded, so that the replacements are computed once.
     read = docs.select(row, docs[text].alias("text"), F.explode(F.array(new)).alias("new"))
     between = F.split("text", ANY)
-    inserted = F.transform("new", lambda x: F.coalesce(x["pseudonym"], x["value"]))
+    inserted = F.transform("new", lambda x: F.concat(x["before"], F.coalesce(x["pseudonym"], x["value"]), x["after"]))
     joined = F.array_join(F.flatten(F.zip_with(between, inserted, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     valid = F.filter("new", lambda x: x["pseudonym"].isNotNull())
     return read.select(
