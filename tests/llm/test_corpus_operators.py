@@ -83,6 +83,13 @@ def test_short_text_is_linked_with_itself_plus_a_word(spark, size, percent, n):
     assert {r["owner"]: r["component"] for r in documents.join(groups, "set_id").collect()} == {1: 1, 2: 1, 3: 3}
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_one_row_stays_of_near_copies_without_own_ids(spark, doc_id):
+    text = " ".join(f"w{i}" for i in range(40))
+    table = spark.createDataFrame([(doc_id, text), (doc_id, text + " more"), (doc_id, "something else")], "doc_id int, text string")
+    assert near_duplicates.keep_one_of_each_group(table).count() == 2
+
+
 def test_lines_of_earlier_documents_go(docs, rows, nothing):
     ids = lambda d: lines.LAST_ID if d is None else d
     key = lambda line: _lower(line.strip(WHITE))

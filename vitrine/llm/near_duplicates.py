@@ -148,7 +148,7 @@ def group_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """Groups of documents connected by a Jaccard similarity of at least ``percent`` / 100.
 
     Returns the documents (``owner``, ``n``, ``set_id``) and, per set, its ``component``: the
-    smallest id in the group. Documents without an id count as one document after all others.
+    smallest id in the group, and whether it is the ``first`` set of its group. Documents without an id count as one document after all others.
     Texts without words belong to no set, and equal sets are in one group whatever their size.
     """
     owner = F.coalesce(docs[doc_id].cast("bigint"), F.lit(LAST_ID)).alias("owner")
@@ -168,18 +168,20 @@ def group_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         clusters = _split_clusters(sets, clusters, order)
     roots = components(_verified_links(sets, clusters, percent)).withColumnRenamed("node", "set_id")
     grouped = first.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    smallest = grouped.groupBy("root").agg(F.min("owner").alias("component"))
-    return documents, stored(grouped.join(smallest, "root").select("set_id", "component"), "components")
+    smallest = grouped.groupBy("root").agg(F.min(F.struct("owner", "set_id")).alias("least"))
+    first_set = (F.col("set_id") == F.col("least.set_id")).alias("first")
+    grouped = grouped.join(smallest, "root").select("set_id", F.col("least.owner").alias("component"), first_set)
+    return documents, stored(grouped, "components")
 
 
 def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with only the smallest id of each group; texts without words all stay.
 
-    Rows repeated with the same id and words count as copies, and one of them stays.
+    One row of each group stays, also where its rows have no id or share one.
     """
     _, groups = group_documents(docs, doc_id, text, size, percent)
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
     owner = F.coalesce(docs[doc_id].cast("bigint"), F.lit(LAST_ID)).alias("owner")
     rows = docs.select(row, owner, described_sets(docs[text], size, full=False)["set_id"].alias("set_id"))
-    kept = rows.join(groups, "set_id").where("owner = component").dropDuplicates(["set_id"])
+    kept = rows.join(groups.where("first"), "set_id").where("owner = component").dropDuplicates(["set_id"])
     return kept.select("row.*").unionByName(rows.where("set_id is null").select("row.*"))
