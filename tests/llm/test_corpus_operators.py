@@ -260,6 +260,14 @@ def test_cards_are_found_beside_other_numbers(spark):
             assert r["text"] == row["around"].format(found["card"])
 
 
+def test_separators_do_not_change_a_pseudonym(spark):
+    # A well-known test card number and a made-up phone number.
+    texts = ["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111", "(415) 555-0100", "415.555.0100", "+1 415 555 0100"]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    found = {r["row"]["doc_id"]: re.sub(r"^\+1|\D", "", r["text"]) for r in pseudonyms.pseudonymise(table, "a key for tests").collect()}
+    assert found[0] == found[1] == found[2] != "4111111111111111" and found[3] == found[4] == found[5] != "4155550100"
+
+
 def test_permutation_gives_every_value_once(spark):
     values = spark.range(17 * 9).select(pseudonyms.feistel(F.array(F.floor(F.col("id") / 9), F.col("id") % 9), F.array(F.lit(17), F.lit(9)), "k").alias("v"))
     assert {tuple(r["v"]) for r in values.collect()} == {(a, b) for a in range(17) for b in range(9)}

@@ -107,10 +107,18 @@ def _social(value: Column, key: str) -> Column:
     return F.concat_ws("-", F.lpad(area.cast("string"), 3, "0"), F.lpad(place(1).cast("string"), 2, "0"), F.lpad(place(2).cast("string"), 4, "0"))
 
 
+def _laid_out(digits: Column, layout: Column) -> Column:
+    """``digits`` in the places where ``layout`` has digits."""
+    place = lambda i: F.char_length(F.regexp_replace(F.left(layout, i + 1), r"\D", ""))
+    put = lambda d: F.transform(F.split(layout, ""), lambda c, i: F.when(c.between("0", "9"), F.substr(d, place(i), F.lit(1))).otherwise(c))
+    return F.array_join(bind(digits, put), "")
+
+
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays."""
+    """The country code stays; separators take no part, so each way to write a number is linked."""
     code = F.regexp_extract(value, r"^\+\d{1,3}(?!\d)", 0)
-    return F.concat(code, _characters(F.substr(value, F.char_length(code) + 1), key))
+    rest = F.substr(value, F.char_length(code) + 1)
+    return F.concat(code, _laid_out(_characters(F.regexp_replace(rest, r"\D", ""), key), rest))
 
 
 def _checksum_right(digits: Column) -> Column:
@@ -138,12 +146,11 @@ def _card_length(value: Column) -> Column:
 def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted and the last makes the checksum right again; NULL if
     the value's own checksum is wrong."""
-    digits = lambda v: F.regexp_replace(v, r"\D", "")
-    checked = lambda body: F.filter(
-        F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: _checksum_right(F.concat(digits(body), d))
-    )
-    body = _characters(F.left(value, F.char_length(value) - 1), key)
-    return F.when(_checksum_right(digits(value)), bind(body, lambda b: F.concat(b, F.get(checked(b), F.lit(0)))))
+    digits = F.regexp_replace(value, r"\D", "")
+    checked = lambda body: F.filter(F.array(*[F.lit(str(d)) for d in range(10)]), lambda d: _checksum_right(F.concat(body, d)))
+    body = _characters(F.left(digits, F.char_length(digits) - 1), key)
+    new = bind(body, lambda b: F.concat(b, F.get(checked(b), F.lit(0))))
+    return F.when(_checksum_right(digits), _laid_out(new, value))
 
 
 def _replacement(match: Column, key: str) -> Column:
