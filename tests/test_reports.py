@@ -2,6 +2,7 @@ import pytest
 
 from tests.oracle import assert_same, duck
 from vitrine import jobs
+from vitrine.plans import customers_sql, service_sql
 from vitrine.plans import reports_sql as sql
 
 CASES = {
@@ -34,6 +35,14 @@ CASES = {
     "slice_measures": sql.SLICE_MEASURES_BY_STATE_AND_YEAR_SQL,
     "sales_by_weekday": sql.SALES_BY_WEEKDAY_SQL,
     "sales_by_route": sql.SALES_BY_ROUTE_SQL,
+    "sales_by_period": sql.SALES_BY_PERIOD_SQL,
+    "ratios_by_dimension": sql.RATIOS_BY_DIMENSION_SQL,
+    "billed_vs_paid_by_state_month": sql.BILLED_VS_PAID_BY_STATE_MONTH_SQL,
+    "customer_address_history": customers_sql.CUSTOMER_ADDRESS_HISTORY_SQL,
+    "customer_cohort_retention": customers_sql.CUSTOMER_COHORT_RETENTION_SQL,
+    "delivery_lateness_by_state": service_sql.DELIVERY_LATENESS_BY_STATE_SQL,
+    "seller_service_quality": service_sql.SELLER_SERVICE_QUALITY_SQL,
+    "freight_by_distance": service_sql.FREIGHT_BY_DISTANCE_SQL,
 }
 
 

@@ -9,6 +9,7 @@ from vitrine.functions.scalars import (
     iso_timestamp,
     missing_to_null,
     month_name,
+    number,
     strict_decimal,
     strict_int,
     weekday_name,
@@ -23,6 +24,7 @@ __all__ = [
     "iso_timestamp",
     "missing_to_null",
     "month_name",
+    "number",
     "strict_decimal",
     "strict_int",
     "weekday_name",

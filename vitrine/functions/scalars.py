@@ -36,6 +36,8 @@ MISSING_VALUE_TOKENS: tuple[str, ...] = (
 ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}\z"
 # A whole number: optional sign and digits only ("1.0" is not one).
 INT_PATTERN = r"^[+-]?\d+\z"
+# A decimal number, with or without an exponent; words such as "NaN" and suffixes such as "1d" are not one.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -74,6 +76,13 @@ def is_decimal_text(c: Column | str, precision: int = 10, scale: int = 2) -> Col
     return _col(c).try_cast(f"decimal({precision},{scale})").isNotNull()
 
 
+def number(c: Column | str) -> Column:
+    """Lenient parse to ``double``: text that is not a finite number gives NULL."""
+    c = _col(c)
+    value = c.try_cast("double")
+    return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(value) != float("inf")), value)
+
+
 def strict_int(c: Column | str, label: str) -> Column:
     """Text to ``int``; NULL stays NULL and any other non-integer text stops the job."""
     c = _col(c)

@@ -6,11 +6,12 @@ report on the warehouse build it once per session, folder and calendar and reuse
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans import profiling, quality, reports
+from vitrine.plans import customers, profiling, quality, reports, service
 from vitrine.plans import warehouse as wh
 from vitrine.plans.warehouse import Calendar, Staging, Warehouse
 from vitrine.schemas import STAGING_EXPORT_NAMES
@@ -47,6 +48,20 @@ def warehouse(
         return _BUILT[key]
 
 
+def published_root(spark: SparkSession, folder: str) -> str:
+    """Where the warehouse built from the exports in ``folder`` is published, below the shared folder."""
+    return f"{shared_dir(spark)}/published/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def open_published(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse last published from ``folder``. All reports of this session read it from now on,
+    instead of building their own; an error when none has been published."""
+    w = wh.read_warehouse(spark, published_root(spark, folder))
+    with _LOCK:
+        _BUILT[(id(spark), _application(spark), folder.rstrip("/"), w.calendar)] = w
+    return w
+
+
 # --- warehouse tables -------------------------------------------------------------------------
 
 
@@ -137,6 +152,10 @@ payment_mix_by_month = _report(reports.payment_mix_by_month)
 sales_vs_payments = _report(reports.sales_vs_payments)
 sales_by_weekday = _report(reports.sales_by_weekday)
 sales_by_route = _report(reports.sales_by_route)
+sales_by_period = _report(reports.sales_by_period)
+ratios_by_dimension = _report(reports.ratios_by_dimension)
+billed_vs_paid_by_state_month = _report(reports.billed_vs_paid_by_state_month)
+customer_cohort_retention = _report(customers.customer_cohort_retention)
 
 
 def slice_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,6 +167,29 @@ def slice_measures(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's successive addresses with validity times, oldest first."""
+    stg = staging(spark, folder)
+    return customers.customer_address_history(stg.orders, stg.customers)
+
+
+def delivery_lateness_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of delivered orders that arrived after their estimated day, per state they were sent to."""
+    stg = staging(spark, folder)
+    return service.delivery_lateness_by_state(stg.orders, stg.customers)
+
+
+def seller_service_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancellations, late dispatch and review scores per seller."""
+    stg = staging(spark, folder)
+    return service.seller_service_quality(stg.order_items, stg.orders, stg.order_reviews)
+
+
+def freight_by_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight, sales and days to delivery per 100 km between seller and customer."""
+    return service.freight_by_distance(staging(spark, folder))
+
+
 # --- quality checks ---------------------------------------------------------------------------
 
 
@@ -238,11 +280,19 @@ def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse anew from ``folder``, check it and publish it below the shared folder,
-    replacing any earlier version there; report rows stored per table."""
+    """Build the warehouse anew from ``folder``, check it and publish it below the shared folder as the
+    version that readers find from now on; report rows stored per table."""
     from vitrine.sources.warehouse_store import publish_warehouse
 
-    return publish_warehouse(warehouse(spark, folder, rebuild=True), scratch_path(spark, "warehouse"))
+    return publish_warehouse(warehouse(spark, folder, rebuild=True), published_root(spark, folder))
+
+
+def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the dashboard's reports from the warehouse last published from ``folder``. Exports staged
+    since then change nothing until the warehouse is built again."""
+    from vitrine.sources.dashboard import publish_dashboard as publish
+
+    return publish(spark, published_root(spark, folder))
 
 
 def export_warehouse_jdbc(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,15 +68,14 @@ def add_surrogate_key(
 def competition_rank(df: DataFrame, value: str, name: str, descending: bool = True) -> DataFrame:
     """Add ``name`` = 1 + the number of rows with a strictly better ``value`` (SQL ``RANK``).
 
-    Works on any number of rows: rows get dense positions by :func:`add_surrogate_key`, and each
-    value's rank is the smallest position among its rows, joined back on the value. A hash of the
-    whole row breaks ties in the numbering, so a value shared by very many rows (zero, say) is
-    spread over several range partitions instead of one.
+    Works on any number of rows: rows get dense positions by :func:`add_surrogate_key`, which also
+    stores them, and each value's rank is the smallest position among its rows. A hash of the whole
+    row breaks ties in the numbering, so a value shared by very many rows (zero, say) is spread over
+    several range partitions instead of one.
     """
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias("__spread")
-    positioned = add_surrogate_key(df.select(value, spread), "__pos", [order, F.col("__spread")])
-    first = positioned.groupBy(value).agg(F.min("__pos").cast("int").alias(name))
-    first = first.withColumnRenamed(value, "__value")
-    joined = df.join(first, df[value].eqNullSafe(first["__value"]), "left")
-    return joined.select(*[df[c] for c in df.columns], F.col(name))
+    spread = df.withColumn("__spread", F.xxhash64(*[F.col(c) for c in df.columns]))
+    positioned = add_surrogate_key(spread, "__pos", [order, F.col("__spread")])
+    first = positioned.groupBy(F.col(value).alias("__value")).agg(F.min("__pos").cast("int").alias(name))
+    joined = positioned.join(first, F.col(value).eqNullSafe(F.col("__value")), "left")
+    return joined.select(*df.columns, name)

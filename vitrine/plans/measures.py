@@ -154,3 +154,30 @@ def sliced_sales(w: Warehouse, by: list[str]) -> DataFrame:
 def grand_total(rows: DataFrame, value: Column) -> Column:
     """A scalar subquery over all rows: Spark evaluates it once and ships only the value."""
     return rows.select(value).scalar()
+
+
+# Ratio measure -> the two sums of sales_summary it divides.
+RATIO_MEASURES: dict[str, tuple[str, str]] = {
+    "average_ticket": ("total_sales", "n_orders"),
+    "at_risk_share": ("at_risk", "total_sales"),
+    "cancel_rate": ("n_canceled", "n_orders"),
+    "not_delivered_rate": ("n_not_delivered", "n_orders"),
+    "freight_ratio": ("total_freight", "total_sales"),
+}
+
+
+def with_ratios(sums: DataFrame, names: list[str]) -> DataFrame:
+    """Rows of :func:`sales_summary` with the named ratio measures: ratios of sums, never means of ratios."""
+    return sums.withColumns({n: ratio(F.col(RATIO_MEASURES[n][0]), F.col(RATIO_MEASURES[n][1])) for n in names})
+
+
+def breakdowns(rows: DataFrame, by: dict[str, Column], name: str, value: str) -> DataFrame:
+    """Sales measures for several breakdowns of the same fact rows, in one aggregation.
+
+    ``by`` maps the label of each breakdown to its grouping value, all of one type. Each fact row
+    counts once per breakdown, and orders are counted anew within each value. Rows are combined per
+    (breakdown, value, order) before the shuffle.
+    """
+    values = F.array(*[F.struct(F.lit(label).alias(name), c.alias(value)) for label, c in by.items()])
+    sums = ["order_id", "order_status", "price", "freight_value"]
+    return sales_summary(rows.select(*sums, F.inline(values)), [name, value])

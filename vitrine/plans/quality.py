@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import is_int_text, is_iso_timestamp_text, iso_timestamp
 from vitrine.plans.warehouse import Calendar, Staging, Warehouse
 from vitrine.schemas import STAGING_EXPORT_NAMES, STAGING_TABLES, TYPED_COLUMNS
+from vitrine.session import stored
 
 
 class QualityError(RuntimeError):
@@ -196,11 +197,13 @@ def audit_fact_load(stg: Staging, w: Warehouse, calendar: Calendar | None = None
 
     def account(name: str, rows: DataFrame, reason: Column, fact: DataFrame) -> DataFrame:
         counted = rows.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("n_rows"))
-        loaded = rows.where(reason == "loaded").select(F.count(F.lit(1))).scalar()
-        extra = fact.agg((F.count(F.lit(1)) - loaded).alias("n_rows")).select(
-            F.lit("extra").alias("reason"), "n_rows"
-        ).where(F.col("n_rows") > 0)
-        return counted.unionByName(extra).select(F.lit(name).alias("fact_name"), "reason", "n_rows")
+        stored_rows = fact.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("extra").alias("reason"), "n_rows")
+        both = counted.unionByName(stored_rows)
+        # One row per reason: the window holds a handful of rows.
+        loaded = F.sum(F.when(F.col("reason") == "loaded", F.col("n_rows"))).over(Window.partitionBy(F.lit(1)))
+        extra = F.col("n_rows") - F.coalesce(loaded, F.lit(0))
+        both = both.withColumn("n_rows", F.when(F.col("reason") == "extra", extra).otherwise(F.col("n_rows")))
+        return both.where("n_rows > 0").select(F.lit(name).alias("fact_name"), "reason", "n_rows")
 
     return account("fact_sales", items, item_reason, w.fact_sales).unionByName(
         account("fact_payments", payments, pay_reason, w.fact_payments)
@@ -264,7 +267,7 @@ def data_quality_report(stg: Staging, w: Warehouse, strict: bool = False) -> Dat
         .agg(F.sum("n_rows").alias("violations"))
         .select(F.lit("reference").alias("check_name"), "table_name", "violations")
     )
-    contract = check_contract(stg)
+    contract = stored(check_contract(stg), "contract-findings")
     too_long = contract.groupBy("table_name").agg(F.sum("n_too_long").alias("violations")).select(
         F.lit("too_long").alias("check_name"), "table_name", "violations"
     )
@@ -276,7 +279,7 @@ def data_quality_report(stg: Staging, w: Warehouse, strict: bool = False) -> Dat
         "table_name",
         F.abs(F.col("source_count") - F.col("warehouse_count")).alias("violations"),
     )
-    audit = audit_fact_load(stg, w)
+    audit = stored(audit_fact_load(stg, w), "load-audit")
     lost = audit.where(~F.col("reason").isin("loaded", "extra")).groupBy(
         F.col("fact_name").alias("table_name")
     ).agg(F.sum("n_rows").alias("violations")).select(F.lit("lost").alias("check_name"), "table_name", "violations")

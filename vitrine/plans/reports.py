@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from vitrine.operators import competition_rank
 from vitrine.plans.measures import (
     MONEY,
+    RATIO_MEASURES,
+    breakdowns,
     grand_total,
     money,
     not_confirmed,
@@ -21,8 +23,10 @@ from vitrine.plans.measures import (
     sales_summary,
     sliced_sales,
     with_attributes,
+    with_ratios,
 )
 from vitrine.plans.warehouse import Calendar, Warehouse
+from vitrine.session import stored
 
 # ---------------------------------------------------------------------------------------------
 # Headline measures
@@ -136,15 +140,17 @@ def top_customers(w: Warehouse, n: int = 10) -> DataFrame:
     Spend is summed per customer key; only the n best keys are looked up in the customer
     dimension (ties broken by person id, so the lookup joins the tied candidates only).
     """
-    s = sales_summary(w.fact_sales, ["customer_key"])
+    s = sales_summary(w.fact_sales, ["customer_key"], orders=False).select("customer_key", money(F.col("total_sales")).alias("total_sales"))
     people = w.dim_customer.select("customer_key", "customer_unique_id")
     # Keys whose spend reaches the n-th best spend: at most n plus the ties at the boundary.
     order = [F.col("total_sales").desc_nulls_last(), F.col("customer_unique_id").asc()]
     threshold = s.orderBy(F.col("total_sales").desc_nulls_last()).limit(n).select(F.min("total_sales")).scalar()
     candidates = s.where(F.col("total_sales").isNull() | (F.col("total_sales") >= threshold) | threshold.isNull())
-    named = candidates.join(people, "customer_key")
-    top = named.orderBy(*order).limit(n)
-    return top.select(
+    top = stored(candidates.join(people, "customer_key").orderBy(*order).limit(n), "top-customers")
+    # Orders are counted for these n persons alone.
+    orders = w.fact_sales.join(F.broadcast(top.select("customer_key")), "customer_key", "left_semi")
+    orders = orders.groupBy("customer_key").agg(F.count_distinct("order_id").alias("n_orders"))
+    return top.join(orders, "customer_key").select(
         F.row_number().over(Window.orderBy(*order)).alias("position"),
         "customer_unique_id",
         F.col("total_sales").alias("lifetime_sales"),
@@ -276,6 +282,27 @@ def sales_trend(w: Warehouse) -> DataFrame:
     )
 
 
+def sales_by_period(w: Warehouse) -> DataFrame:
+    """Sales and orders per day, quarter and year of the calendar, periods without sales included.
+
+    An order exported with purchase dates in two periods counts in both.
+    """
+    day = F.col("date")
+    grains = {"day": day, "quarter": F.trunc(day, "quarter"), "year": F.trunc(day, "year")}
+    first_day = F.lit(w.calendar.start)
+    starts = {grain: F.greatest(start, first_day) for grain, start in grains.items()}
+    s = breakdowns(with_attributes(w, "fact_sales", ["date"]), starts, "grain", "period_start")
+    periods = F.array(*[F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()])
+    periods = w.dim_date.select(F.inline(periods)).distinct()
+    # Neither side has more rows than the calendar has periods.
+    return periods.join(F.broadcast(s), ["grain", "period_start"], "left").select(
+        "grain",
+        "period_start",
+        F.coalesce("total_sales", F.lit(0).cast(MONEY)).alias("total_sales"),
+        F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
+    )
+
+
 def _trend_with_items(w: Warehouse) -> DataFrame:
     s = sliced_sales(w, ["year", "month"]).select("year", "month", "total_sales", "n_items")
     months = calendar_months(w.fact_sales.sparkSession, w.calendar)
@@ -347,23 +374,14 @@ def monthly_sales_by_state(w: Warehouse) -> DataFrame:
     s = sales_summary(rows, ["customer_state", "year", "month"]).select(
         "customer_state", "year", "month", "total_sales", "n_orders"
     )
-    states = rows.select("customer_state").distinct()
+    s = stored(s, "state-months")
+    states = s.select("customer_state").distinct()
     grid = states.select("customer_state", F.explode(_month_literals(w.calendar)).alias("m")).select(
         "customer_state", "m.year", "m.month"
     )
-    joined = grid.join(
-        s,
-        (grid["customer_state"].eqNullSafe(s["customer_state"]))
-        & (grid["year"] == s["year"])
-        & (grid["month"] == s["month"]),
-        "left",
-    )
-    return joined.select(
-        grid["customer_state"],
-        grid["year"],
-        grid["month"],
-        F.coalesce(s["total_sales"], F.lit(0).cast(MONEY)).alias("total_sales"),
-        F.coalesce(s["n_orders"], F.lit(0)).cast("bigint").alias("n_orders"),
+    nothing = [F.lit(0).cast(MONEY).alias("total_sales"), F.lit(0).cast("bigint").alias("n_orders")]
+    return s.unionByName(grid.select("*", *nothing)).groupBy("customer_state", "year", "month").agg(
+        money(F.sum("total_sales")).alias("total_sales"), F.sum("n_orders").alias("n_orders")
     )
 
 
@@ -450,6 +468,23 @@ def sales_vs_payments(w: Warehouse) -> DataFrame:
     return joined.select("order_id", "billed", "paid", (F.col("paid") - F.col("billed")).alias("difference"))
 
 
+def billed_vs_paid_by_state_month(w: Warehouse) -> DataFrame:
+    """Billed (price plus freight) against paid per customer state and purchase month.
+
+    Both facts are summed on their own and meet as rows of one aggregation, never item by payment.
+    """
+    by = ["customer_state", "year", "month"]
+    zero = F.lit(0).cast(MONEY)
+    billed = F.coalesce("total_sales", zero) + F.coalesce("total_freight", zero)
+    sales = sliced_sales(w, by).select(*by, billed.alias("billed"), zero.alias("paid"))
+    paid = w.fact_payments.groupBy("customer_key", "date_key").agg(F.sum("payment_value").alias("paid"))
+    paid = paid.join(w.dim_customer.select("customer_key", "customer_state"), "customer_key")
+    paid = paid.join(F.broadcast(w.dim_date.select("date_key", "year", "month")), "date_key")
+    both = sales.unionByName(paid.select(*by, zero.alias("billed"), F.coalesce("paid", zero).alias("paid")))
+    sums = both.groupBy(*by).agg(money(F.sum("billed")).alias("billed"), money(F.sum("paid")).alias("paid"))
+    return sums.withColumn("difference", (F.col("paid") - F.col("billed")).cast("decimal(21,2)"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Free slicing
 # ---------------------------------------------------------------------------------------------
@@ -474,26 +509,28 @@ def slice_measures(
     where: Column | None = None,
     where_attributes: list[str] | None = None,
 ) -> DataFrame:
-    """Any sales or payment measure by any related dimension attribute, under an optional filter.
+    """Any sales, ratio or payment measure by any related dimension attribute, under an optional filter.
 
     Only the dimensions that hold ``by`` or ``where_attributes`` (the attributes the filter reads)
     are joined. Payment measures can be sliced by customer and date attributes only: payments have
     no product or seller. Sales and payment measures asked together are aggregated separately and
     then joined on ``by``, never row to row.
     """
-    unknown = [m for m in measures if m not in SALES_MEASURES + PAYMENT_MEASURES]
+    unknown = [m for m in measures if m not in (*SALES_MEASURES, *RATIO_MEASURES, *PAYMENT_MEASURES)]
     if unknown or not measures:
         raise ValueError(f"unknown or no measures: {unknown or measures}")
     attributes = list(dict.fromkeys(by + (where_attributes or [])))
-    sales_wanted = [m for m in measures if m in SALES_MEASURES]
+    sales_wanted = [m for m in measures if m in SALES_MEASURES or m in RATIO_MEASURES]
     payments_wanted = [m for m in measures if m in PAYMENT_MEASURES]
     parts = []
     if sales_wanted:
         rows = with_attributes(w, "fact_sales", attributes)
         if where is not None:
             rows = rows.where(where)
-        needs_orders = any(m in ("n_orders", "n_canceled", "n_not_delivered") for m in sales_wanted)
-        parts.append(sales_summary(rows, by, orders=needs_orders).select(*by, *sales_wanted))
+        ratios = [m for m in sales_wanted if m in RATIO_MEASURES]
+        sums = {*sales_wanted, *(part for m in ratios for part in RATIO_MEASURES[m])}
+        needs_orders = bool(sums & {"n_orders", "n_canceled", "n_not_delivered"})
+        parts.append(with_ratios(sales_summary(rows, by, orders=needs_orders), ratios).select(*by, *sales_wanted))
     if payments_wanted:
         rows = with_attributes(w, "fact_payments", attributes)
         if where is not None:
@@ -520,6 +557,21 @@ def slice_measures(
     )
 
 
+def ratios_by_dimension(w: Warehouse) -> DataFrame:
+    """Average ticket, at-risk share, cancellation rate and freight ratio for every category,
+    customer state, seller and purchase month."""
+    rows = with_attributes(w, "fact_sales", ["category_en", "customer_state", "seller_id", "date"])
+    by = {
+        "category": F.col("category_en"),
+        "customer_state": F.col("customer_state"),
+        "seller": F.col("seller_id"),
+        "month": F.date_format("date", "yyyy-MM"),
+    }
+    ratios = ["average_ticket", "at_risk_share", "cancel_rate", "freight_ratio"]
+    s = with_ratios(breakdowns(rows, by, "dimension", "value"), ratios)
+    return s.select("dimension", "value", "total_sales", "n_orders", *ratios)
+
+
 def sales_by_weekday(w: Warehouse) -> DataFrame:
     """Sales, orders and share per weekday of the purchase date (Sunday is 1)."""
     rows = with_attributes(w, "fact_sales", ["weekday", "weekday_name"])

@@ -258,3 +258,45 @@ SELECT seller_state, customer_state, CAST(sum(price) AS DECIMAL(20,2)) AS total_
        CAST(count(DISTINCT order_id) AS BIGINT) AS n_orders
 FROM s GROUP BY seller_state, customer_state
 """
+
+SALES_BY_PERIOD_SQL = _SALES + """,
+periods AS (
+    SELECT date_key, date, unnest(['day', 'quarter', 'year']) AS grain,
+           unnest([date, CAST(date_trunc('quarter', date) AS DATE), CAST(date_trunc('year', date) AS DATE)]) AS period_start
+    FROM dim_date
+)
+SELECT grain, period_start, CAST(coalesce(sum(f.price), 0) AS DECIMAL(20,2)) AS total_sales,
+       count(DISTINCT f.order_id) AS n_orders
+FROM periods LEFT JOIN fact_sales f USING (date_key) GROUP BY grain, period_start
+"""
+
+RATIOS_BY_DIMENSION_SQL = _SALES + """,
+rows AS (
+    SELECT 'category' AS dimension, category_en AS value, * FROM s
+    UNION ALL SELECT 'customer_state', customer_state, * FROM s
+    UNION ALL SELECT 'seller', seller_id, * FROM s
+    UNION ALL SELECT 'month', format('{:04d}-{:02d}', year, month), * FROM s
+),
+sums AS (
+    SELECT dimension, value, CAST(sum(price) AS DECIMAL(20,2)) AS total_sales, count(DISTINCT order_id) AS n_orders,
+           coalesce(sum(price) FILTER (WHERE is_confirmed), 0) AS confirmed,
+           count(DISTINCT order_id) FILTER (WHERE order_status = 'canceled') AS canceled, sum(freight_value) AS freight
+    FROM rows GROUP BY dimension, value
+)
+SELECT dimension, value, total_sales, n_orders, total_sales::DOUBLE / n_orders AS average_ticket,
+       (total_sales - confirmed)::DOUBLE / NULLIF(total_sales::DOUBLE, 0) AS at_risk_share,
+       canceled / n_orders::DOUBLE AS cancel_rate, freight::DOUBLE / NULLIF(total_sales::DOUBLE, 0) AS freight_ratio
+FROM sums
+"""
+
+BILLED_VS_PAID_BY_STATE_MONTH_SQL = _SALES + """,
+amounts AS (
+    SELECT customer_state, year, month, coalesce(price, 0) + coalesce(freight_value, 0) AS billed, 0 AS paid FROM s
+    UNION ALL
+    SELECT c.customer_state, d.year, d.month, 0, coalesce(p.payment_value, 0)
+    FROM fact_payments p JOIN dim_customer c USING (customer_key) JOIN dim_date d USING (date_key)
+)
+SELECT customer_state, year, month, CAST(sum(billed) AS DECIMAL(20,2)) AS billed, CAST(sum(paid) AS DECIMAL(20,2)) AS paid,
+       CAST(sum(paid) - sum(billed) AS DECIMAL(21,2)) AS difference
+FROM amounts GROUP BY customer_state, year, month
+"""

@@ -21,6 +21,7 @@ from vitrine.operators import add_surrogate_key, broadcast_if_small, date_series
 from vitrine.operators.calendar import as_date
 from vitrine.schemas import DEFAULT_CALENDAR, FACT_COLUMNS, STAGING_EXPORT_NAMES, WAREHOUSE_TABLES
 from vitrine.session import scratch_path
+from vitrine.sources.versions import current_version
 
 
 @dataclass
@@ -122,12 +123,10 @@ def latest_order_per_person(orders: DataFrame, customers: DataFrame) -> DataFram
     ``n_orders`` counts the distinct orders paired with the person.
     """
     ctx = order_context(orders, customers)
-    order = [F.col("purchase_ts").isNotNull(), F.col("purchase_ts"), F.col("order_id")]
-    latest = latest_per_key(ctx, ["customer_unique_id"], order, ["order_id", "purchase_ts"])
-    counts = ctx.groupBy("customer_unique_id").agg(F.count_distinct("order_id").alias("n_orders"))
-    return latest.join(counts, "customer_unique_id").select(
-        "customer_unique_id", "order_id", "purchase_ts", "n_orders"
-    )
+    per_order = ctx.groupBy("customer_unique_id", "order_id").agg(F.max("purchase_ts").alias("purchase_ts"))
+    latest = F.max(F.struct(F.col("purchase_ts").isNotNull(), "purchase_ts", "order_id")).alias("latest")
+    people = per_order.groupBy("customer_unique_id").agg(latest, F.count("order_id").alias("n_orders"))
+    return people.select("customer_unique_id", "latest.order_id", "latest.purchase_ts", "n_orders")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -323,12 +322,13 @@ def build_warehouse(spark: SparkSession, stg: Staging, calendar: Calendar | None
 
 
 def read_warehouse(spark: SparkSession, root: str, calendar: Calendar | None = None) -> Warehouse:
-    """A warehouse stored by :func:`vitrine.sources.warehouse_store.publish_warehouse` under ``root``.
+    """The warehouse last published under ``root`` by
+    :func:`vitrine.sources.warehouse_store.publish_warehouse`; an error when there is none.
 
     Its calendar is the stored one unless another is given.
     """
-    root = root.rstrip("/")
-    tables = {name: spark.read.parquet(f"{root}/{name}") for name in WAREHOUSE_TABLES}
+    version = current_version(spark, root)
+    tables = {name: spark.read.parquet(f"{version}/{name}") for name in WAREHOUSE_TABLES}
     # A fact stored by date lists date_key last; put every column back in its declared place.
     for name, columns in FACT_COLUMNS.items():
         tables[name] = tables[name].select(*columns)

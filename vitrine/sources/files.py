@@ -52,6 +52,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create ``path`` as an empty file; an error if it exists already."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, False).close()
+
+
 def discover_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The files directly in ``folder`` whose name ends in ``.csv`` (case-sensitive), empty ones
     included, as (path, file_name, size_bytes)."""

@@ -1,4 +1,4 @@
-"""Publishing the warehouse: check, then overwrite the six tables, then register them."""
+"""Publishing the warehouse: check, write all six tables as a new version, then switch to it."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.plans.warehouse import Warehouse
 from vitrine.schemas import FACT_REFERENCES, WAREHOUSE_KEYS, WAREHOUSE_NAMESPACE, WAREHOUSE_TABLES, WAREHOUSE_TEXT_LENGTHS
+from vitrine.sources.versions import new_version, switch_to
 
 
 class PublishError(RuntimeError):
@@ -33,8 +34,8 @@ def publication_problems(w: Warehouse) -> list[str]:
             )
     for name, limits in WAREHOUSE_TEXT_LENGTHS.items():
         counts = tables[name].agg(*[F.count_if(F.length(c) > n).alias(c) for c, n in limits.items()])
-        for c, n in limits.items():
-            findings.append(counts.select(F.lit(f"{name}.{c} longer than {n}").alias("problem"), F.col(c).alias("violations")))
+        found = [F.struct(F.lit(f"{name}.{c} longer than {n}").alias("problem"), F.col(c).alias("violations")) for c, n in limits.items()]
+        findings.append(counts.select(F.inline(F.array(*found))))
     union = findings[0]
     for f in findings[1:]:
         union = union.unionByName(f)
@@ -61,8 +62,9 @@ def publish_warehouse(
     check: bool = True,
     partition_facts_by_date: bool = False,
 ) -> DataFrame:
-    """Check the warehouse, then store each table under ``root`` (replacing earlier versions) and
-    register it in ``namespace``. A failed check raises and publishes nothing.
+    """Check the warehouse, store its tables as a new version under ``root``, switch readers to it and
+    register the tables in ``namespace``. A failed check, or a job that dies on the way, leaves the
+    earlier version current; :func:`vitrine.plans.warehouse.read_warehouse` always reads a whole one.
 
     With ``partition_facts_by_date`` the facts are stored in one folder per ``date_key``; a query
     that filters the calendar (a year, a month) then reads only the matching folders, through
@@ -76,17 +78,18 @@ def publish_warehouse(
         if problems:
             raise PublishError("; ".join(problems))
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    root = root.rstrip("/")
+    version = new_version(root)
     counts = []
     for name in WAREHOUSE_TABLES:
         seen = Observation(f"publish-{name}")
-        path = f"{root}/{name}"
-        writer = w.tables()[name].observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        writer = w.tables()[name].observe(seen, F.count(F.lit(1)).alias("rows")).write
         if partition_facts_by_date and name in FACTS:
             writer = writer.partitionBy("date_key")
-        writer.parquet(path)
-        register(spark, f"`{namespace}`.`{name}`", path)
+        writer.parquet(f"{version}/{name}")
+        counts.append((name, int(seen.get["rows"])))
+    switch_to(spark, root, version)
+    for name in WAREHOUSE_TABLES:
+        register(spark, f"`{namespace}`.`{name}`", f"{version}/{name}")
         if partition_facts_by_date and name in FACTS:
             spark.catalog.recoverPartitions(f"{namespace}.{name}")
-        counts.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
