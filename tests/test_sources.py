@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.golden import staging_from_rows
+from vitrine.plans.profiling import profile_folder
 from vitrine.plans.warehouse import Calendar, build_warehouse
 from vitrine.schemas import STAGING_TABLES
 from vitrine.sources.database import export_tables_jdbc, read_jdbc
@@ -94,6 +95,34 @@ def test_surplus_fields_fail_wherever_they_stand(spark, folder):
     assert read_csv_raw(spark, fits, SELLERS).first().seller_city == "a,b,c,d"
 
 
+def test_surplus_fields_fail_whatever_is_read(spark, folder):
+    path = write(folder, "s.csv", "seller_id,seller_city\ns1,a\ns2,b,lost\n")
+    rows = read_csv_raw(spark, path, SELLERS)
+    with pytest.raises(Exception, match="more fields"):
+        rows.select("seller_city").collect()
+    with pytest.raises(Exception, match="more fields"):
+        rows.count()
+
+
+def test_mixed_record_endings_fail(spark, folder):
+    path = write(folder, "m.csv", "seller_id,seller_state\ns1,SP\ns2,RJ\r\n")
+    with pytest.raises(Exception, match="CR LF"):
+        read_csv_raw(spark, path, SELLERS).select("seller_state").collect()
+
+
+def test_profile_of_a_folder_with_odd_files(spark, folder):
+    write(folder, "a.csv", "n,t,x\nNA,2017-01-01 00:00:00,\n5,null,\n5,2017-01-01 00:00:00,\n")
+    write(folder, "_u.csv", "v\n1.5\n")
+    write(folder, "empty.csv", "")
+    got = {(r.file_name, r.column_name): tuple(r)[1:3] + tuple(r)[4:] for r in profile_folder(spark, folder).collect()}
+    assert got == {
+        ("a.csv", "n"): (3, 3, "int", 1, 1, 0),
+        ("a.csv", "t"): (3, 3, "timestamp", 1, 1, 0),
+        ("a.csv", "x"): (3, 3, "string", 3, 0, 0),
+        ("_u.csv", "v"): (1, 1, "double", 0, 1, 0),
+    }
+
+
 def test_quoted_line_breaks_are_kept_in_any_table(spark, folder):
     path = write(folder, "h.csv", 'seller_id,seller_city\ns1,"two\nlines"\ns2,one\n')
     assert {tuple(r) for r in read_csv_raw(spark, path, SELLERS).select("seller_id", "seller_city").collect()} == {

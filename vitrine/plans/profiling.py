@@ -187,27 +187,18 @@ def profile_file(df: DataFrame, file_name: str) -> DataFrame:
     )
 
 
-def profile_folder(spark, folder: str, manifest: dict[str, str] | None = None) -> DataFrame:
+def profile_folder(spark, folder: str) -> DataFrame:
     """Profile every ``.csv`` file directly in ``folder``, labelled by file name.
 
-    Files the optional file-to-table ``manifest`` names are parsed as their staging layout says
-    (only free-text tables as multi-line, so large exports are read in parallel splits); any
-    other file is parsed as multi-line, which is always correct.
+    Each file is parsed once. An empty file has no columns, so it adds no rows.
     """
-    from vitrine.schemas import STAGING_TABLES
     from vitrine.sources.files import discover_csv, read_csv_inferred
 
-    manifest = manifest or {}
     files = [(r.path, r.file_name) for r in discover_csv(spark, folder).select("path", "file_name").collect()]
-    frames = [
-        profile_file(
-            read_csv_inferred(
-                spark, path, STAGING_TABLES[manifest[name]].multi_line if name in manifest else True
-            ),
-            name,
-        )
-        for path, name in files
-    ]
-    if not frames:
+    if not files:
         raise ValueError(f"no .csv files in {folder}")
+    tables = {name: read_csv_inferred(spark, path) for path, name in files}
+    frames = [profile_file(df, name) for name, df in tables.items() if df.columns]
+    if not frames:
+        raise ValueError(f"all .csv files in {folder} are empty")
     return _union(frames)

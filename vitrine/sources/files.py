@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions import missing_to_null
+from vitrine.functions import is_iso_timestamp_text, missing_to_null, number
+from vitrine.functions.scalars import INT_PATTERN
 from vitrine.schemas import TextTable
+from vitrine.session import scratch_path, stored
 
 _MALFORMED = "__malformed_record"
 QUOTED = r'"(?:[^"]++|"")*+"'
@@ -58,6 +60,14 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, False).close()
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Stream one file to ``target`` through the file systems of both paths."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    a, b = hadoop.Path(source), hadoop.Path(target)
+    hadoop.FileUtil.copy(a.getFileSystem(conf), a, b.getFileSystem(conf), b, False, conf)
+
+
 def discover_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The files directly in ``folder`` whose name ends in ``.csv`` (case-sensitive), empty ones
     included, as (path, file_name, size_bytes)."""
@@ -101,60 +111,90 @@ def header_of(spark: SparkSession, path: str, multi_line: bool = True) -> list[s
 def read_csv_raw(
     spark: SparkSession,
     path: str | list[str],
-    layout: TextTable,
+    layout: TextTable | None = None,
     strict: bool = True,
     multi_line: bool | None = None,
 ) -> DataFrame:
-    """Read a raw export as text bound by header name to ``layout``.
+    """Read a raw export as text bound by header name to ``layout``, or with its own columns without one.
 
     Columns come out in declared order. A declared column missing from the header is NULL; a
     header column that is not declared is an error. Missing-value tokens become NULL. Short rows
     are padded with NULL; a row with more fields than the header stops the job (``strict``), even
-    if the surplus ones are empty, or loses its extra fields. Each file of a list is bound by its
-    own header. A file is parsed as ``multi_line`` (one task per file) if the layout says so or a
+    if the surplus ones are empty, or loses its extra fields. So does a record that ends in CR LF where
+    the header ends in LF, unless the reader is lenient and drops the CR. Each file of a list is bound by
+    its own header. A file is parsed as ``multi_line`` (one task per file) if the layout says so or a
     quoted value in it holds a line break, unless the caller decides.
     """
     if not isinstance(path, str):
         frames = [read_csv_raw(spark, p, layout, strict, multi_line) for p in path]
         return reduce(DataFrame.unionByName, frames)
     if multi_line is None:
-        multi_line = layout.multi_line or has_quoted_line_breaks(spark, path)
+        multi_line = (layout is not None and layout.multi_line) or has_quoted_line_breaks(spark, path)
     header = header_of(spark, path, multi_line)
     lf_records = records_end_with_lf(spark, path)
-    unknown = [c for c in header if c not in layout.column_names]
+    names = layout.column_names if layout else header
+    unknown = [c for c in header if c not in names]
     if unknown:
         raise LayoutError(f"{path}: columns not in {layout.name}: {unknown}")
     schema = ", ".join(f"`{c}` string" for c in [*header, _MALFORMED])
     reader = _reader(spark, multi_line, lf_records).option("mode", "PERMISSIVE").option("enforceSchema", True)
+    # A parser that skips unneeded columns would not notice surplus fields.
+    reader = reader.option("columnPruning", False)
     raw = reader.option("columnNameOfCorruptRecord", _MALFORMED).schema(schema).csv(path)
     # Records are malformed when they have too few fields or too many; separators tell which.
     separators = F.regexp_count(F.regexp_replace(_MALFORMED, QUOTED, ""), F.lit(","))
     surplus = F.col(_MALFORMED).isNotNull() & (separators >= len(header))
     # Naming the row also makes every query read a column of values, which Spark requires here.
     start = F.coalesce(F.col(f"`{header[0]}`"), F.lit(""))
-    error = F.raise_error(F.concat(F.lit(f"row with more fields than the header in {path}, starting with "), start)).cast("boolean")
+    fail = lambda what: F.raise_error(F.concat(F.lit(f"{what} in {path}, starting with "), start)).cast("boolean")
+    valid = F.when(surplus, fail("row with more fields than the header"))
+    last = F.col(f"`{header[-1]}`")
+    if lf_records:
+        valid = valid.when(last.endswith("\r"), fail("row that ends in CR LF, unlike the header,"))
+    if not strict:
+        raw = raw.withColumn(header[-1], F.regexp_replace(last, r"\r\z", "")) if lf_records else raw
     cols = []
-    for c in layout.column_names:
+    for c in names:
         value = missing_to_null(F.col(f"`{c}`")) if c in header else F.lit(None).cast("string")
         cols.append(value.alias(c))
     if strict:
         # Keep the guard in the plan so that the check runs on every row that is read.
-        return raw.where(F.when(surplus, error).otherwise(True)).select(*cols)
+        return raw.where(valid.otherwise(True)).select(*cols)
     return raw.select(*cols)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a raw export with column types inferred from the values, for profiling.
-
-    Empty fields are NULL; missing-value tokens in text columns become NULL too.
+def _narrowest_type(c: Column) -> Column:
+    """The first type in order that all values of a text column fit; string if there are none."""
+    whole, lower = c.rlike(INT_PATTERN), F.lower(c)
+    fits = {
+        "int": whole & c.try_cast("int").isNotNull(),
+        "bigint": whole & c.try_cast("bigint").isNotNull(),
+        "double": number(c).isNotNull(),
+        "date": c.rlike(r"^\d{4}-\d{2}-\d{2}\z") & c.try_cast("date").isNotNull(),
+        "timestamp": is_iso_timestamp_text(c),
+        "boolean": lower.isin("true", "false"),
+    }
+    found = F.when(F.count(c) == 0, "string")
+    for name, test in fits.items():
+        found = found.when(F.bool_and(F.when(c.isNotNull(), test)), name)
+    return found.otherwise("string")
+
+
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+    """Read a raw export with the narrowest column types that its values fit, for profiling.
+
+    Empty fields and missing-value tokens are NULL before types are judged, so ``NA`` among numbers
+    changes nothing. The file is parsed once and stored. Files whose name hides them from Spark (a
+    leading ``_`` or ``.``) are first copied under another name; an empty file has no columns.
     """
-    df = _reader(spark, multi_line, records_end_with_lf(spark, path)).option("inferSchema", True).csv(path)
-    df = df.toDF(*[c.lstrip("﻿") for c in df.columns])
-    return df.select(
-        *[
-            (missing_to_null(F.col(f"`{f.name}`")) if f.dataType.simpleString() == "string" else F.col(f"`{f.name}`")).alias(
-                f.name
-            )
-            for f in df.schema.fields
-        ]
-    )
+    name = path.rsplit("/", 1)[-1]
+    if name[0] in "_.":
+        copy = f"{scratch_path(spark, 'unhidden')}/{name.lstrip('_.')}"
+        copy_file(spark, path, copy)
+        path = copy
+    header = header_of(spark, path, True)
+    if not header:
+        return spark.range(0).select()
+    text = stored(read_csv_raw(spark, path, strict=False, multi_line=multi_line), "raw-text")
+    types = text.agg(*[_narrowest_type(F.col(f"`{c}`")).alias(f"t{i}") for i, c in enumerate(header)]).first()
+    return text.select(*[F.col(f"`{c}`").cast(t).alias(c) for c, t in zip(header, types)])

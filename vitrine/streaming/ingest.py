@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.schemas import STAGING_TABLES
-from vitrine.sources.files import read_csv_raw
+from vitrine.sources.files import exists, read_csv_raw
 
 BATCH_COLUMN = "ingest_batch"
 
@@ -54,13 +54,11 @@ def start_ingest(
 
 
 def read_ingested(spark: SparkSession, output: str, table: str) -> DataFrame:
-    """The rows ingested so far, in the table's declared columns."""
+    """The rows ingested so far, in the table's declared columns; none before the first batch."""
     layout = STAGING_TABLES[table]
-    try:
-        df = spark.read.parquet(output)
-    except Exception:
+    if not exists(spark, output):
         return spark.createDataFrame([], layout.schema())
-    return df.select(*layout.column_names)
+    return spark.read.parquet(output).select(*layout.column_names)
 
 
 def ingested_counts(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
