@@ -21,8 +21,10 @@ from tokenizers import Tokenizer
 
 MEAN_CHUNK = 512
 HASH_BYTES = 16
-MAX_WORDS = 800_000
-MAX_CHUNK_BYTES = 48 << 20
+MAX_WORD_BYTES = 96 << 20
+MAX_CHUNK_BYTES = 64 << 20
+ENTRY_BYTES = 250  # what Python adds to the texts and ids of one remembered entry
+ROWS_AT_ONCE = 500
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -50,6 +52,7 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words: dict[bytes, bytes] = {}
+        self.word_bytes = 0
         self.chunks: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
         self.chunk_bytes = 0
         probe = ["Don't", "stop", "2nd", "<x>", "é,"]
@@ -59,15 +62,20 @@ class ChunkEncoder:
     def _library(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
 
-    def _encode_words(self, words: list[bytes]) -> bytes:
+    def encode_words(self, words: list[bytes]) -> bytes:
+        """The 32-bit ids of words that stood between white space."""
         new = [w for w in dict.fromkeys(words) if w not in self.words]
         if new:
-            if len(self.words) > MAX_WORDS:
+            if self.word_bytes > MAX_WORD_BYTES:
                 self.words.clear()
+                self.word_bytes = 0
                 new = list(dict.fromkeys(words))
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            for word, e in zip(new, encoded, strict=True):
-                self.words[word] = np.array(e.ids, np.int32).tobytes()
+            for low in range(0, len(new), 10_000):
+                part = new[low : low + 10_000]
+                encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+                for word, e in zip(part, encoded, strict=True):
+                    self.words[word] = ids = np.array(e.ids, np.int32).tobytes()
+                    self.word_bytes += ENTRY_BYTES + len(word) + len(ids)
         return b"".join([self.words[w] for w in words])
 
     def _encode_chunk(self, chunk: bytes) -> tuple[bytes, bytes, bytes] | None:
@@ -79,11 +87,12 @@ class ChunkEncoder:
         if words != [chunk]:
             head = b"" if not words or chunk[:1].isspace() else words.pop(0)
             tail = b"" if not words or chunk[-1:].isspace() else words.pop()
-            found = head, self._encode_words(words), tail
-        self.chunk_bytes += 2 * len(chunk)
+            found = head, self.encode_words(words), tail
+        held = ENTRY_BYTES + len(chunk) + sum(map(len, found or ()))
+        self.chunk_bytes += held
         if self.chunk_bytes > MAX_CHUNK_BYTES:
             self.chunks.clear()
-            self.chunk_bytes = 2 * len(chunk)
+            self.chunk_bytes = held
         self.chunks[chunk] = found
         return found
 
@@ -101,11 +110,11 @@ class ChunkEncoder:
             head, inner, tail = parts
             open_word.append(head)
             if joined := b"".join(open_word):
-                ids.append(self._encode_words([joined]))
+                ids.append(self.encode_words([joined]))
             ids.append(inner)
             open_word = [tail]
         if joined := b"".join(open_word):
-            ids.append(self._encode_words([joined]))
+            ids.append(self.encode_words([joined]))
         return np.frombuffer(b"".join(ids), np.int32)
 
     @property
@@ -123,7 +132,8 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> ChunkEncoder:
+def shared_encoder(tokenizer_json: str) -> ChunkEncoder:
+    """The one encoder of a Python worker, which keeps its memories from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return ChunkEncoder(tokenizer_json)
 
@@ -134,41 +144,34 @@ def read_whole(spark: SparkSession, path: str) -> bytes:
 
 
 class BpeTokenizer:
-    """A tokenizer file (``tokenizers`` JSON) as column functions."""
+    """A tokenizer file (``tokenizers`` JSON) as a column function."""
 
     def __init__(self, spark: SparkSession, path: str):
         # A few megabytes at most, whatever the size of the corpus.
-        self._json = spark.sparkContext.broadcast(read_whole(spark, path).decode())
+        self.shared = spark.sparkContext.broadcast(read_whole(spark, path).decode())
 
-    def encode(self, text: Column) -> Column:
-        """Token ids of the whole text; none for NULL and for texts of white space."""
-        shared = self._json
+    def encode_and_decode(self, text: Column) -> Column:
+        """``ids`` of the whole text (none for NULL and for texts of white space) and the text ``decoded``
+        from them, special tokens included. One function does both, so each task has one tokenizer."""
+        shared = self.shared
 
-        @F.arrow_udf("array<int>")
-        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _encoder(shared.value)
+        @F.arrow_udf("ids array<int>, decoded string")
+        def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder = shared_encoder(shared.value)
             for texts in batches:
-                ids = [encoder.encode(t.as_py()) for t in texts]
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+                parts = []
+                for low in range(0, len(texts), ROWS_AT_ONCE):
+                    ids = [encoder.encode(t.as_py()) for t in texts[low : low + ROWS_AT_ONCE]]
+                    ends = pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32))
+                    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+                    decoded = pa.array([encoder.decode(i) for i in ids], pa.string())
+                    parts.append(pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"]))
+                yield pa.concat_arrays(parts)
 
-        return encoded(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The text of token ids, special tokens included; empty for NULL."""
-        shared = self._json
-
-        @F.arrow_udf("string")
-        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _encoder(shared.value)
-            for rows in batches:
-                yield pa.array([encoder.decode(np.asarray(r.values)) if r.is_valid else "" for r in rows], pa.string())
-
-        return decoded(ids)
+        return coded(text)
 
 
 def encode_documents(docs: DataFrame, tokenizer: BpeTokenizer, text: str = "text") -> DataFrame:
     """``row`` (the input's columns), ``ids`` and the text ``decoded`` from them, per document."""
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    encoded = docs.select(row, tokenizer.encode(docs[text]).alias("ids"))
-    return encoded.select("row", "ids", tokenizer.decode(F.col("ids")).alias("decoded"))
+    return docs.select(row, tokenizer.encode_and_decode(docs[text]).alias("coded")).select("row", "coded.*")

@@ -8,7 +8,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import lines, mixing, near_duplicates, packing, pseudonyms, quality, search, sharding, toxicity
+from vitrine.llm import bin_slack, lexical, lines, mixing, near_duplicates, packing, pseudonyms, quality, search, sharding, toxicity
+from vitrine.llm.alignment import TokenAligner, align_documents
 from vitrine.llm.bpe import BpeTokenizer, encode_documents
 from vitrine.session import stored
 
@@ -107,3 +108,26 @@ def pseudonymise_documents(spark: SparkSession, folder: str, key: str | None = N
     of this run only and is then forgotten."""
     replaced = pseudonyms.pseudonymise(_documents(spark, folder), key or secrets.token_hex(32))
     return replaced.select("row.doc_id", "text", "found")
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").select("item_id", "text")
+    found = lexical.rank_documents(_documents(spark, folder), items, k=10)
+    return found.select("item_id", "rank", "doc_id", "score")
+
+
+def pack_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where every piece of every document stands in as few sequences of 4096 tokens as possible."""
+    tokenizer = BpeTokenizer(spark, f"{tokenizers or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    packed = bin_slack.pack_into_sequences(_documents(spark, folder), tokenizer)
+    return packed.select("row.doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer align in every document."""
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligner = TokenAligner(spark, f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+    aligned = align_documents(_documents(spark, folder), aligner)
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return aligned.select("row.doc_id", *counts, F.col("groups").alias("groups_sha256"))
