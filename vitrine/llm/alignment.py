@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vitrine.llm.bpe import read_whole
+from vitrine.llm.bpe import byte_alphabet, read_whole
 from vitrine.session import stored
 
 BYTES_AT_ONCE = 2 << 20
@@ -34,14 +34,6 @@ SPACE = "▁"
 NEXT_WORD = re.compile(r"(?<=\S) ")
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The character that stands for each byte in byte-level vocabularies: printable Latin-1 characters
-    for themselves, all others by the characters from 256 on, in order."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class TokenizerPair:
     """Both tokenizers, with the ids of words remembered up to a bound in bytes.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.bpe import BpeTokenizer, shared_encoder
+from vitrine.llm.bpe import ROWS_AT_ONCE, BpeTokenizer, shared_encoder
 from vitrine.session import stored
 
 SEQUENCE_TOKENS = 4096
@@ -77,7 +77,8 @@ def _pieces(docs: DataFrame, tokenizer: BpeTokenizer, text: str, size: int) -> D
         encoder = shared_encoder(shared.value)
         seen = [0] * (size + 1)
         end = np.array([END_ID], "<u4").tobytes()
-        for texts in batches:
+        # Small portions: ids take more memory than texts.
+        for texts in (batch[low : low + ROWS_AT_ONCE] for batch in batches for low in range(0, len(batch), ROWS_AT_ONCE)):
             pieces, ends = [], [0]
             for t in texts.cast(pa.large_binary()):
                 ids = encoder.encode_words((t.as_py() or b"").split()) + end

@@ -10,6 +10,8 @@ space moves that place further.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,10 +23,13 @@ from tokenizers import Tokenizer
 
 MEAN_CHUNK = 512
 HASH_BYTES = 16
-MAX_WORD_BYTES = 96 << 20
+MAX_WORD_BYTES = 160 << 20
 MAX_CHUNK_BYTES = 64 << 20
-ENTRY_BYTES = 250  # what Python adds to the texts and ids of one remembered entry
+ENTRY_BYTES = 180  # what Python adds to the texts and ids of one remembered entry
 ROWS_AT_ONCE = 500
+# Words of Latin-1 letters, digits and ASCII signs but the apostrophe, and the runs they are cut into.
+PLAIN_WORD = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]+")
+PLAIN_RUN = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -44,6 +49,18 @@ def chunk_ends(data: bytes) -> list[int]:
     return ends
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The character that stands for each byte in byte-level vocabularies: printable Latin-1 characters
+    for themselves, all others by the characters from 256 on, in order."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+SIGNS = {b: c for c, b in byte_alphabet().items()}
+LATIN_SIGNS = {c: "".join(SIGNS[b] for b in chr(c).encode()) for c in range(0xDF, 0x100)}
+
+
 class ChunkEncoder:
     """One tokenizer with bounded memories of words and chunks; clearing them changes no result."""
 
@@ -51,7 +68,9 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.words: dict[bytes, bytes] = {}
+        self.runs: dict[str, bytes] = {}
         self.word_bytes = 0
         self.chunks: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
         self.chunk_bytes = 0
@@ -59,6 +78,23 @@ class ChunkEncoder:
         if self._library(" \n".join(probe)) != b"".join(self._library(p) for p in probe):
             raise ValueError("this tokenizer does not split texts at white space")
 
+        # Plain words can skip the library's general preparation of texts if that comes to the same.
+        letters = [chr(c) for c in range(0xC0, 0x100) if c not in (0xD7, 0xF7)]
+        plain = ["Stop,", "2ND.x9", "a(b)[C]{d}<e>", '"~`#$%&*+-/:;=?@^_|!!', "".join(letters), *letters, "Éa1ü.", "z" * 40]
+        self.direct = all(self._plain(w) == self._library(w) for w in plain)
+
+    def _plain(self, word: str) -> bytes:
+        """The ids of a plain word, straight from the tokenizer's model and once per run of letters."""
+        ids = []
+        for run in PLAIN_RUN.findall(word.lower()):
+            known = self.runs.get(run)
+            if known is None:
+                signs = run if run.isascii() else run.translate(LATIN_SIGNS)
+                self.runs[run] = known = array("i", [t.id for t in self.model.tokenize(signs)]).tobytes()
+                self.word_bytes += ENTRY_BYTES
+            ids.append(known)
+        return ids[0] if len(ids) == 1 else b"".join(ids)
+
     def _library(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32).tobytes()
 
@@ -68,14 +104,13 @@ class ChunkEncoder:
         if new:
             if self.word_bytes > MAX_WORD_BYTES:
                 self.words.clear()
+                self.runs.clear()
                 self.word_bytes = 0
                 new = list(dict.fromkeys(words))
-            for low in range(0, len(new), 10_000):
-                part = new[low : low + 10_000]
-                encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-                for word, e in zip(part, encoded, strict=True):
-                    self.words[word] = ids = np.array(e.ids, np.int32).tobytes()
-                    self.word_bytes += ENTRY_BYTES + len(word) + len(ids)
+            for word in new:
+                text = word.decode()
+                self.words[word] = ids = self._plain(text) if self.direct and PLAIN_WORD.fullmatch(text) else self._library(text)
+                self.word_bytes += ENTRY_BYTES + len(word) + len(ids)
         return b"".join([self.words[w] for w in words])
 
     def _encode_chunk(self, chunk: bytes) -> tuple[bytes, bytes, bytes] | None:
@@ -158,15 +193,12 @@ class BpeTokenizer:
         @F.arrow_udf("ids array<int>, decoded string")
         def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = shared_encoder(shared.value)
-            for texts in batches:
-                parts = []
-                for low in range(0, len(texts), ROWS_AT_ONCE):
-                    ids = [encoder.encode(t.as_py()) for t in texts[low : low + ROWS_AT_ONCE]]
-                    ends = pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32))
-                    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
-                    decoded = pa.array([encoder.decode(i) for i in ids], pa.string())
-                    parts.append(pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"]))
-                yield pa.concat_arrays(parts)
+            # Small portions: ids take more memory than texts.
+            for texts in (batch[low : low + ROWS_AT_ONCE] for batch in batches for low in range(0, len(batch), ROWS_AT_ONCE)):
+                ids = [encoder.encode(t.as_py()) for t in texts]
+                ends = pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32))
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+                yield pa.StructArray.from_arrays([lists, pa.array([encoder.decode(i) for i in ids], pa.string())], ["ids", "decoded"])
 
         return coded(text)
 
