@@ -31,18 +31,23 @@ BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1_000_000
 RARE_ORDERS = 2
 SAMPLE_BITS = 2
+BITMAP_BITS = 25
 
 
-def described_sets(text: Column, size: int, full: bool) -> Column:
-    """``n`` shingles, a fingerprint ``set_id`` (NULL if there are none) and ``shingles``: all of
-    them, or those in the lowest quarter of the hash order."""
+def _fingerprint(shingles: np.ndarray) -> int | None:
+    return int(mix(np.sum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), keepdims=True)).view(np.int64)[0]) if len(shingles) else None
+
+
+def described_sets(text: Column, size: int) -> Column:
+    """``n`` shingles, a fingerprint ``set_id`` (NULL if there are none) and, as ``shingles``, those in
+    the lowest quarter of the hash order."""
 
     @F.arrow_udf("n bigint, set_id bigint, shingles array<bigint>")
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             sets = [shingle_set(t.as_py(), size) for t in texts]
-            ids = [int(mix(np.sum(mix(s ^ np.uint64(0x5851F42D4C957F2D)), keepdims=True)).view(np.int64)[0]) if len(s) else None for s in sets]
-            kept = sets if full else [s[: np.searchsorted(s, np.uint64(1 << (64 - SAMPLE_BITS)))] for s in sets]
+            ids = [_fingerprint(s) for s in sets]
+            kept = [s[: np.searchsorted(s, np.uint64(1 << (64 - SAMPLE_BITS)))] for s in sets]
             ends = np.cumsum([0, *map(len, kept)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint64), *kept]).view(np.int64)))
             counts = pa.array([len(s) for s in sets], pa.int64())
@@ -51,6 +56,37 @@ def described_sets(text: Column, size: int, full: bool) -> Column:
     return described(text)
 
 
+def whole_sets(text: Column, set_id: Column, size: int) -> Column:
+    """All shingles of each text whose fingerprint is ``set_id``, NULL for others. As the function needs
+    both values, Spark cannot run it before the join that brings them together."""
+
+    @F.arrow_udf("array<bigint>")
+    def described(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, wanted in batches:
+            sets = [shingle_set(t.as_py(), size) for t in texts]
+            yield pa.array([s.view(np.int64) if _fingerprint(s) == w else None for s, w in zip(sets, wanted.to_pylist())], pa.list_(pa.int64()))
+
+    return described(text, set_id)
+
+
+def _probably_in(ids: DataFrame, name: str) -> Callable[[Column], Column]:
+    """A test that is true for every value of a column of ``ids`` and false for nearly all others, from
+    a bitmap whose size is fixed. It spares other rows a shuffle before an exact join."""
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << BITMAP_BITS))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    words = ids.select(slot(F.col(name)).alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def held(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy(zero_copy_only=False)
+        return pa.array(shared.value[at >> 6] >> (at & 63) & 1 == 1)
+
+    return lambda c: held(slot(c))
+
+
 def _may_differ(percent: int) -> Column:
     """How many of a set's ``n`` shingles a similar set can lack."""
     return F.floor(F.col("n") * (100 - percent) / 100)
@@ -152,17 +188,17 @@ def group_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Texts without words belong to no set, and equal sets are in one group whatever their size.
     """
     owner = F.coalesce(docs[doc_id].cast("bigint"), F.lit(LAST_ID)).alias("owner")
-    found = docs.select(owner, described_sets(docs[text], size, full=False).alias("set")).select("owner", "set.*")
+    found = docs.select(owner, described_sets(docs[text], size).alias("set")).select("owner", "set.*")
     found = stored(found, "shingle-sets")
     documents = found.select("owner", "n", "set_id")
     first = stored(documents.where("n > 0").groupBy("set_id").agg(F.min("owner").alias("owner")), "first-documents")
     # The most similar set that differs has one shingle more.
     sets = found.where(100 * F.col("n") >= percent * (F.col("n") + 1)).join(first, ["set_id", "owner"])
     suspects = stored(_suspects(sets, percent), "suspects")
-    whole = docs.select(owner, docs[text].alias("text")).join(suspects, "owner")
-    whole = whole.select(F.col("set_id").alias("wanted"), described_sets(F.col("text"), size, full=True).alias("set"))
-    whole = whole.where("wanted = set.set_id").select("set.*").dropDuplicates(["set_id"])
-    sets = stored(_with_rarity(stored(whole, "whole-sets"), percent), "shared-shingles")
+    texts = docs.select(owner, docs[text].alias("text")).where(_probably_in(suspects, "owner")(F.col("owner")))
+    whole = texts.join(suspects, "owner").select("set_id", whole_sets(F.col("text"), F.col("set_id"), size).alias("shingles"))
+    whole = stored(whole, "whole-sets").where("shingles is not null").dropDuplicates(["set_id"])
+    sets = stored(_with_rarity(whole.withColumn("n", F.size("shingles")), percent), "shared-shingles")
     clusters = sets.select("set_id", F.lit(0).cast("bigint").alias("cluster"))
     for order in range(RARE_ORDERS):
         clusters = _split_clusters(sets, clusters, order)
@@ -182,6 +218,6 @@ def keep_one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str =
     _, groups = group_documents(docs, doc_id, text, size, percent)
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
     owner = F.coalesce(docs[doc_id].cast("bigint"), F.lit(LAST_ID)).alias("owner")
-    rows = docs.select(row, owner, described_sets(docs[text], size, full=False)["set_id"].alias("set_id"))
+    rows = docs.select(row, owner, described_sets(docs[text], size)["set_id"].alias("set_id"))
     kept = rows.join(groups.where("first"), "set_id").where("owner = component").dropDuplicates(["set_id"])
     return kept.select("row.*").unionByName(rows.where("set_id is null").select("row.*"))
