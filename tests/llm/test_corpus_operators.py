@@ -203,9 +203,10 @@ def test_packed_rows_restore_every_document(docs, rows):
 
 
 def test_toxicity_on_held_out_labels(spark, sf001):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").join(labels, "doc_id")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = toxicity.fit_on_sample(docs.where(~held_out))
+    model = toxicity.fit_on_sample(docs.select("doc_id", "text"), labels.where(~held_out))
     scored = docs.where(held_out & F.col("toxic").isNotNull()).select("toxic", toxicity.toxicity(docs, F.col("text"), model).alias("s"))
     right = [(r["s"] >= 0.5) == bool(r["toxic"]) for r in scored.collect()]
     assert sum(right) >= 0.95 * len(right) > 0

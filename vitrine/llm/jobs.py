@@ -81,7 +81,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit_on_sample(docs.join(labels, "doc_id"))
+    model = toxicity.fit_on_sample(docs, labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(docs, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

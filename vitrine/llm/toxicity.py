@@ -115,14 +115,19 @@ def fit(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
     return ToxicityModel((trust[level] * ratio + trust[levels + level] * errors).astype(np.float32), bias)
 
 
-def fit_on_sample(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = MAX_ROWS, seed: int = 5) -> ToxicityModel:
-    """Fit on at most ``max_rows`` labelled rows, drawn by a seeded hash of their text.
-
-    The bound keeps the training set in the driver's memory at any size of the corpus. Rows
-    without a label take no part.
+def fit_on_sample(
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", max_rows: int = MAX_ROWS, seed: int = 5
+) -> ToxicityModel:
+    """Fit on at most ``max_rows`` labelled documents, drawn by a seeded hash of their id.
+
+    The bound keeps the training set in the driver's memory at any size of the corpus. The sample is
+    drawn from the labels alone, so only the ids drawn travel to the documents. Rows without a label take
+    no part.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).alias("label"))
-    sample = rows.orderBy(F.xxhash64(F.lit(seed), "text"), "label").limit(max_rows).toArrow()
+    named = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).alias("label"))
+    drawn = named.orderBy(F.xxhash64(F.lit(seed), "id"), "id", "label").limit(max_rows)
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(drawn), "id")
+    sample = texts.toArrow().sort_by([("id", "ascending"), ("text", "ascending"), ("label", "ascending")])
     return fit(sample["text"].to_pylist(), sample["label"].to_numpy())
 
 
