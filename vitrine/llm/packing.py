@@ -141,7 +141,7 @@ def pack_documents(
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding, width = _encoding(shared.value, pattern), 2 * row_tokens
         for texts in batches:
-            ids = (np.array(encoding.encode_ordinary(t.as_py() or ""), "<u2").tobytes() for t in texts)
+            ids = (encoding.encode_to_numpy(t.as_py() or "", disallowed_special=()).astype("<u2").tobytes() for t in texts)
             yield pa.array([[i[k : k + width] for k in range(0, len(i), width)] for i in ids], pa.list_(pa.binary()))
 
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
