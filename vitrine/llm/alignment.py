@@ -10,7 +10,9 @@ token on either side: a link. Links are counted per batch and the counts are sum
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,48 +20,55 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from vitrine.llm.bpe import byte_alphabet, read_whole
+from vitrine.llm.packing import PATTERN
 from vitrine.session import stored
 
 BYTES_AT_ONCE = 2 << 20
 HELD_PAIRS = 1 << 20
 PAIRS_AT_ONCE = 4_000_000
-MAX_REMEMBERED = 96 << 20
-ENTRY_BYTES = 350
+MAX_REMEMBERED = 192 << 20
+ENTRY_BYTES = 250
 SPACE = "▁"
 NEXT_WORD = re.compile(r"(?<=\S) ")
 
 
-class TokenizerPair:
-    """Both tokenizers, with the ids of words remembered up to a bound in bytes.
+def byte_encoding(byte_json: str) -> tiktoken.Encoding:
+    """A byte-level tokenizer file for the faster library. That one joins the pair with the smallest id
+    first, which is the file's own order if later joins have greater ids."""
+    model, alphabet = json.loads(byte_json)["model"], byte_alphabet()
+    joined = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    ids = [model["vocab"][t] for t in joined]
+    if ids != sorted(ids):
+        raise ValueError("the ids of this vocabulary do not follow its order of joins")
+    single = {c: model["vocab"][c] for c in alphabet}
+    ranks = {bytes(alphabet[c] for c in t): i for t, i in {**single, **dict(zip(joined, ids))}.items()}
+    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    Neither joins a space to the word before it, so words with the space before them are encoded apart.
-    """
+
+class TokenizerPair:
+    """Both tokenizers. The second one does not join a space to the word before it, so its words, with the
+    space before them, are encoded apart, and their ids are remembered up to a bound in bytes."""
 
     def __init__(self, byte_json: str, piece_model: bytes):
-        self.first = Tokenizer.from_str(byte_json)
-        self.first.encode_special_tokens = True
-        self.first.no_truncation()
-        self.first.no_padding()
+        self.first = byte_encoding(byte_json)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        alphabet = byte_alphabet()
-        names = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
-        self.first_bytes = [bytes(alphabet[c] for c in t) if all(c in alphabet for c in t) else t.encode() for t in names]
+        first_bytes = [self.first.decode_single_token_bytes(i) for i in range(self.first.max_token_value + 1)]
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces):
             raise ValueError("the second tokenizer has pieces that run on into the next word")
         self.second_bytes = [
             bytes([int(p[3:-1], 16)]) if self.second.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
         ]
-        self.sizes = [np.array([len(b) for b in table], np.int64) for table in (self.first_bytes, self.second_bytes)]
+        self.sizes = [np.array([len(b) for b in table], np.int64) for table in (first_bytes, self.second_bytes)]
         width = max(map(len, self.sizes))
         self.width = width
         self.written = pa.array([f"{i}{end}" for end in ",|;" for i in range(width)])
-        self.words: dict[str, tuple[bytes, bytes] | None] = {}
+        self.words: dict[str, bytes | None] = {}
         self.held = 0
 
     def _learn(self, words: list[str]) -> None:
@@ -68,17 +77,15 @@ class TokenizerPair:
             self.held = 0
         for low in range(0, len(words), 5_000):
             part = words[low : low + 5_000]
-            first = self.first.encode_batch_fast([f" {w}" for w in part], add_special_tokens=False)
-            second = self.second.encode(part, num_threads=1)
-            for word, a, b in zip(part, first, second, strict=True):
-                b = b or [self.second.piece_to_id(SPACE)]  # the library drops a space without a word
-                text = f" {word}".encode()
-                same = b"".join([self.first_bytes[i] for i in a.ids]) == text == b"".join([self.second_bytes[i] for i in b])
-                self.words[word] = (np.array(a.ids, np.int32).tobytes(), np.array(b, np.int32).tobytes()) if same else None
-                self.held += ENTRY_BYTES + 4 * len(text) + 4 * len(a.ids)
+            for word, ids in zip(part, self.second.encode(part, num_threads=1), strict=True):
+                ids = ids or [self.second.piece_to_id(SPACE)]  # the library drops a space without a word
+                same = b"".join([self.second_bytes[i] for i in ids]) == f" {word}".encode()
+                self.words[word] = array("i", ids).tobytes() if same else None
+                self.held += ENTRY_BYTES
 
     def encode(self, texts: list[str | None]) -> tuple[pa.ListArray, pa.ListArray]:
-        """Both tokenizers' ids per text; none where either does not give back the text's bytes."""
+        """Both tokenizers' ids per text; none where the second does not give back the text's bytes, as
+        the first always does."""
         split = [NEXT_WORD.split(t) if t else [] for t in texts]
         missing = [w for w in dict.fromkeys(w for words in split for w in words) if w not in self.words]
         if missing:
@@ -87,12 +94,12 @@ class TokenizerPair:
                 self._learn(list(dict.fromkeys(w for words in split for w in words)))
         known = self.words
         found = [[known[w] for w in words] for words in split]
-        found = [[] if None in entries else entries for entries in found]
-        lists = []
-        for side in (0, 1):
-            ids = [b"".join([e[side] for e in entries]) for entries in found]
-            ends = pa.array(np.cumsum([0, *[len(i) // 4 for i in ids]]).astype(np.int32))
-            lists.append(pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), np.int32))))
+        found = [[] if None in words else words for words in found]
+        second = [np.frombuffer(b"".join(words), np.int32) for words in found]
+        nothing = np.empty(0, np.int32)
+        first = [self.first.encode_to_numpy(f" {t}", disallowed_special=()).astype(np.int32) if words else nothing for t, words in zip(texts, found)]
+        ends = [pa.array(np.cumsum([0, *map(len, side)]).astype(np.int32)) for side in (first, second)]
+        lists = [pa.ListArray.from_arrays(e, pa.array(np.concatenate([nothing, *side]))) for e, side in zip(ends, (first, second))]
         return lists[0], lists[1]
 
     def links(self, first: pa.ListArray, second: pa.ListArray) -> pa.Table:
