@@ -37,6 +37,15 @@ def sampling_key(doc_id: Column, text: Column, weight: Column, seed: int) -> Col
     return -F.log(uniform) / F.greatest(F.coalesce(weight, F.lit(0.0)), F.lit(1e-6))
 
 
+def key_range(key: Column, ranges: int) -> Column:
+    """Which of ``ranges`` a sampling key falls into, in key order.
+
+    Among rows of weight w, up to 1, no range holds more than 4/w * exp(w - 2) times its even share,
+    which is 1.5 for a weight of 1 and 6 for 0.1, however many ranges there are.
+    """
+    return F.floor(key / (1 + key) * ranges)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Per source its words and its target; ``sizes`` holds ``source`` and ``size``.
 
@@ -79,9 +88,7 @@ def mix_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs:
     epochs = F.least(F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(max_epochs))
     targets = targets.withColumn("epochs", F.coalesce(epochs, F.lit(0)).cast("int"))
     targets = stored(targets.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")), "mix-targets")
-    # exp(-key) lies between 0 and 1, so equal steps of it give ranges of similar size.
-    ranges = max(1, sizes.count() // RANGE_ROWS)
-    ranged = sizes.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges))
+    ranged = sizes.withColumn("range", key_range(F.col("key"), max(1, sizes.count() // RANGE_ROWS)))
     sums = ranged.groupBy("source", "range").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select(
