@@ -1,8 +1,9 @@
 """Keep good documents by weak supervision.
 
 Simple rules each vote "good", vote "bad" or abstain. Expectation-maximisation over how often each
-combination of votes occurs estimates how accurate each rule is, without labels. A document stays when its posterior probability of being good reaches
-one half, so one odd statistic does not reject a document that every other rule finds sound.
+combination of votes occurs estimates how accurate each rule is, without labels. A document stays when
+its posterior probability of being good reaches one half, so one odd statistic does not reject a
+document that every other rule finds sound.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ def _repeated_words(windows: Column) -> Column:
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row (``row``, statistics) per document; ``row`` holds the input's own columns.
 
-    Counts are of the whole text. NULL and empty texts have zero for every count.
+    Counts are of the whole text, however long. NULL and empty texts have zero for every count, and an
+    empty table gives no rows. Names in the input never clash with those of the statistics.
     """
     row = F.struct(*[docs[c] for c in docs.columns])
     body = F.coalesce(docs[text], F.lit(""))
@@ -55,15 +57,18 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         n.cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.length(F.regexp_replace("body", SYMBOLS, "")).cast("bigint").alias("n_symbols"),
-        F.length(F.regexp_replace("body", r"[^\p{Lu}]+", "")).cast("bigint").alias("n_capitals"),
+        F.regexp_replace("body", r"[^\p{L}\p{M}]+", "").alias("letters"),
         F.size("lines").cast("bigint").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         windows.alias("windows"),
     )
+    counted = counted.withColumns(
+        {"n_letters": F.length("letters").cast("bigint"), "n_capitals": F.length(F.regexp_replace("letters", r"\P{Lu}+", "")).cast("bigint")}
+    )
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
     return counted.withColumn(
         "n_repeat_words", F.when(repeats, _repeated_words(F.col("windows"))).otherwise(0).cast("bigint")
-    ).drop("windows")
+    ).drop("windows", "letters")
 
 
 def base_failed() -> Column:
@@ -78,17 +83,19 @@ def _vote(good: Column, bad: Column) -> Column:
 def rule_votes() -> dict[str, Column]:
     """1 good, -1 bad, 0 abstain, for each rule over the text statistics.
 
-    Each kind of damage has a rule that votes only when it sees that damage, since a text without
-    repeated lines is not good for that alone. One rule votes for text that reads as plain prose.
+    Symbols, the share of letters and the length of words tell prose from junk either way, so every
+    text has several votes and each rule is measured against the others. Capitals and repetition vote
+    only against a text, since one without them is not good for that alone. Between the two bounds of
+    a rule it abstains.
     """
     share = lambda part, whole: F.coalesce(F.col(part) / F.nullif(F.col(whole), F.lit(0)), F.lit(0.0))
-    symbols, capitals, length = share("n_symbols", "n_words"), share("n_capitals", "word_chars"), share("word_chars", "n_words")
+    symbols, letters, length = share("n_symbols", "n_words"), share("n_letters", "word_chars"), share("word_chars", "n_words")
     never = F.lit(False)
     return {
-        "prose": _vote((symbols <= 0.05) & (capitals <= 0.2) & length.between(2.5, 10), never),
-        "symbols": _vote(never, symbols > 0.2),
-        "capitals": _vote(never, capitals > 0.5),
-        "word_length": _vote(never, (length < 2) | (length > 14)),
+        "symbols": _vote(symbols <= 0.05, symbols > 0.2),
+        "letters": _vote(letters >= 0.93, letters < 0.9),
+        "word_length": _vote(length.between(3, 7), (length < 2) | (length > 14)),
+        "capitals": _vote(never, share("n_capitals", "word_chars") > 0.5),
         "repetition": _vote(never, share("n_repeat_words", "n_words") > 0.15),
         "duplicate_lines": _vote(never, share("n_dup_lines", "n_lines") > 0.5),
     }
@@ -138,7 +145,8 @@ def fit_rules(votes: DataFrame, rules: list[str], steps: int = 100, tolerance: f
 def judge(stats: DataFrame, model: RuleModel | None = None) -> DataFrame:
     """Add ``base_failed``, ``quality`` (posterior) and ``kept`` to :func:`text_statistics` rows.
 
-    The model is fitted on the rows that pass the base checks unless one is given. Pass a written
+    The model is fitted on the rows that pass the base checks unless one is given. A posterior of exactly
+    one half keeps a document; one without any votes has that. Pass a written
     table: each condition here would otherwise work the statistics out of the texts again.
     """
     rules = rule_votes()
