@@ -1,6 +1,7 @@
 """Corpus operators against plain Python on small rows; all texts are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from vitrine.llm import lines, mixing, near_duplicates, packing, pseudonyms, quality, search, sharding, toxicity
-from vitrine.llm.bpe import BpeTokenizer, encode_documents
+from vitrine.llm.bpe import BpeTokenizer, ChunkEncoder, encode_documents
 
 WHITE = " \t\n\x0b\x0c\r"
 SCHEMA = "doc_id bigint, text string, source string, lang string, n_chars bigint, row string, size int, key int"
@@ -134,6 +135,29 @@ def test_junk_is_rejected_at_any_table_size(spark, times):
     assert votes.where("symbols = -1 and repetition = -1").select(model.posterior().alias("p")).first()["p"] < 0.5
 
 
+def test_every_rule_can_be_outvoted(spark):
+    # Plain prose, junk with symbols for letters, and texts that break one rule each, all made up for the test.
+    draw = random.Random(5)
+    word = lambda n=5: "".join(draw.choices("abcdefgh", k=n))
+    prose = lambda n=40: [word(draw.randint(3, 7)) for _ in range(n)]
+    repeated = " ".join(prose(6))
+    odd = {
+        "symbols": " ".join(w + "#" * (i % 4 == 0) for i, w in enumerate(word(6) for _ in range(40))),
+        "letters": " ".join(w + "," * (i % 5 < 3) for i, w in enumerate(word() for _ in range(40))),
+        "word_length": " ".join(word(18) for _ in range(40)),
+        "capitals": " ".join(prose()).upper(),
+        "repetition": " ".join([repeated, *prose(54), repeated]),
+        "duplicate_lines": "\n".join(["one two"] * 5 + [" ".join(prose(60))]),
+    }
+    texts = [*odd.items(), *(("prose", " ".join(prose())) for _ in range(200)), *(("junk", " ".join(f"{w}$$$" for w in prose())) for _ in range(30))]
+    stats = quality.text_statistics(spark.createDataFrame(texts, "kind string, text string")).cache()
+    votes = stats.select("row.kind", *[v.alias(r) for r, v in quality.rule_votes().items()]).where(F.col("kind").isin(*odd))
+    assert {r["kind"]: [n for n in odd if r[n] < 0] for r in votes.collect()} == {n: [n] for n in odd}
+    judged = quality.judge(stats).select("row.kind", "kept", "quality").distinct().collect()
+    assert {r["kind"] for r in judged if r["kept"]} == {"prose", *odd}
+    assert {r["kind"] for r in judged if not r["kept"]} == {"junk"}
+
+
 def test_ids_equal_the_library(spark, docs, rows):
     path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     library = Tokenizer.from_file(path)
@@ -143,6 +167,17 @@ def test_ids_equal_the_library(spark, docs, rows):
     assert {r["doc_id"]: r["decoded"] for r in found} == {d: library.decode(i, skip_special_tokens=False) for d, i in ids.items()}
 
 
+def test_special_tokens_in_texts_keep_their_ids():
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    library = Tokenizer.from_file(path)
+    with open(path) as file:
+        encoder = ChunkEncoder(file.read())
+    for text in ("a <|endoftext|> b", "x<|startoftext|>y,", "<|endoftext|><|endoftext|>", "<|ENDOFTEXT|> <|endoftext |>"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text).tolist() == ids
+        assert encoder.decode(np.array(ids)) == library.decode(ids, skip_special_tokens=False)
+
+
 def test_mix_comes_near_its_targets(docs, nothing):
     sizes = mixing.document_sizes(docs)
     first, again = (mixing.mix_counts(sizes.drop("row")).collect() for _ in range(2))
@@ -160,6 +195,14 @@ def test_mix_comes_near_its_targets(docs, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+@pytest.mark.parametrize("weight", [1.0, 0.3, 0.1])
+def test_no_range_of_keys_is_hot(spark, weight):
+    for ranges in (10, 100):
+        key = mixing.sampling_key(F.col("id"), F.lit("text"), F.lit(weight), seed=1)
+        counts = spark.range(100_000).groupBy(mixing.key_range(key, ranges).alias("range")).count().collect()
+        assert max(r["count"] for r in counts) <= 1.1 * 4 / weight * math.exp(weight - 2) * 100_000 / ranges
+
+
 def test_shards_hold_every_row_once(docs, rows, nothing):
     found = sharding.scratch_shards(docs, shards=4, bucket_bytes=20_000).collect()
     assert Counter(tuple(r["row"]) for r in found) == Counter(rows)

@@ -78,11 +78,17 @@ class ChunkEncoder:
         if self._library(" \n".join(probe)) != b"".join(self._library(p) for p in probe):
             raise ValueError("this tokenizer does not split texts at white space")
 
+        # Special tokens are found in the text as it stands, before anything else.
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
         # Plain words can skip the library's general preparation of texts if that comes to the same.
         letters = [chr(c) for c in range(0xC0, 0x100) if c not in (0xD7, 0xF7)]
         plain = ["Stop,", "2ND.x9", "a(b)[C]{d}<e>", '"~`#$%&*+-/:;=?@^_|!!', "".join(letters), *letters, "Éa1ü.", "z" * 40]
         self.direct = all(self._plain(w) == self._library(w) for w in plain)
 
+    def _is_plain(self, word: str) -> bool:
+        return self.direct and PLAIN_WORD.fullmatch(word) is not None and not self.special.search(word)
+
     def _plain(self, word: str) -> bytes:
         """The ids of a plain word, straight from the tokenizer's model and once per run of letters."""
         ids = []
@@ -109,7 +115,7 @@ class ChunkEncoder:
                 new = list(dict.fromkeys(words))
             for word in new:
                 text = word.decode()
-                self.words[word] = ids = self._plain(text) if self.direct and PLAIN_WORD.fullmatch(text) else self._library(text)
+                self.words[word] = ids = self._plain(text) if self._is_plain(text) else self._library(text)
                 self.word_bytes += ENTRY_BYTES + len(word) + len(ids)
         return b"".join([self.words[w] for w in words])
 
