@@ -274,7 +274,7 @@ def test_pseudonyms_keep_format_and_link_documents(spark, nothing):
     table = spark.createDataFrame([(1, text, "x"), (2, "again " + text, "x"), (3, same, "x"), (4, None, None), (5, "", None)], "doc_id int, text string, found string")
     out = {r["row"]["doc_id"]: r for r in pseudonyms.pseudonymise(table, "a key for tests").collect()}
     assert out[2]["text"] == "again " + out[1]["text"]
-    assert [f["kind"] for f in out[1]["found"]] == ["email", "ip", "phone", "iso_date", "day_first_date", "social_security", "card"]
+    assert [f["kind"] for f in out[1]["found"]] == ["email", "ip", "phone", "iso_date", "slash_date", "social_security", "card"]
     masks = {r"\d+\.\d+\.\d+\.\d+": "ip", r"\d": "0", "[a-z]": "a", "[A-Z]": "A"}
 
     def shape(t):
@@ -290,6 +290,34 @@ def test_pseudonyms_keep_format_and_link_documents(spark, nothing):
     assert pseudonyms.pseudonymise(nothing, "k").count() == 0
 
 
+def test_every_kind_of_value_is_replaced(spark):
+    # Made-up names and numbers; the account numbers are published examples.
+    values = {
+        "josé@mail.example": "email", "o'neil@mail.example": "email", "иван@почта.example": "email",
+        "12/31/1999": "slash_date", "1/2/1980": "slash_date", "5551234567": "phone", "(415) 555-0100x12": "phone",
+        "DE89370400440532013000": "iban", "GB82 WEST 1234 5698 7654 32": "iban", "ES91 2100 0418 4502 0005 1332": "iban",
+        "2001:db8:0:1:1:1:1:1": "ip6", "fe80::1ff:fe23:4567:890a": "ip6", "::1": "ip6",
+    }
+    clean = ["DE89370400440532013001", "1700000000", "at 12:30:45", "abc::def", "13/32/1999", "5/6", "l'eau d'or", "a'b @ c"]
+    around = ["{}", "See {}, please.", "'{}' OK", "({})"]
+    texts = [(v, a.format(v)) for v in [*values, *clean] for a in around]
+    found = pseudonyms.pseudonymise(spark.createDataFrame(texts, "value string, text string"), "a key for tests").collect()
+    linked = defaultdict(set)
+    for r in found:
+        value, kinds = r["row"]["value"], [f["kind"] for f in r["found"]]
+        assert kinds == ([values[value]] if value in values else []), r
+        if value in clean:
+            assert r["text"] == r["row"]["text"]
+        else:
+            assert value not in r["text"], r
+            assert kinds == ["slash_date"] or len(r["found"][0]["pseudonym"]) == len(value), r
+            linked[value].add(r["found"][0]["pseudonym"])
+    assert all(len(p) == 1 for p in linked.values())
+    for account in (v for v in values if values[v] == "iban"):
+        new = linked[account].pop().replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in new[4:] + new[:4])) % 97 == 1 and new[:2] == account[:2]
+
+
 def test_cards_are_found_beside_other_numbers(spark):
     # Well-known test card numbers, and a made-up one of 19 digits.
     cards = ["4111 1111 1111 1111", "4111111111111111", "3782 822463 10005", "4000-0000-0000-0002"]

@@ -8,6 +8,8 @@ ones, and a pseudonym passes the same validation as the value did. Nothing is sh
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,20 @@ ROUNDS = 8  # even, so that both halves end where they began
 FIRST_DAY, DAYS = "1900-01-01", (17, 4297)  # 17 * 4297 days reach to the end of 2099
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+# A quotation mark before a name is no part of it, an apostrophe inside is.
+EMAIL = r"(?<![\p{L}\p{N}_.%+-])(?<![\p{L}\p{N}]')[\p{L}\p{N}_.%+-][\p{L}\p{M}\p{N}_.%+'-]*+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 IP = rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)"
+_HEX = "[0-9A-Fa-f]{1,4}"
+# Whole, or with :: for a run of zeros; a digit is asked for, since names in programs also hold ::.
+IP6 = rf"(?<![\w:.])(?=[0-9A-Fa-f]{{0,4}}:[0-9A-Fa-f:]*)(?=[A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}(?::{_HEX}){{0,5}})?::{_HEX}(?::{_HEX}){{0,5}})(?![\w:])"
+_GROUP = r"(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4})"
+IBAN = rf"(?<!\w)[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}| [A-Z0-9]{{4}}{_GROUP}{{2,6}}(?: \d{{1,3}})?)(?!\w)"
 ISO_DATE = r"(?<![\w-])(?:19|20)\d\d-\d\d-\d\d(?![\w-])"
-DAY_FIRST = r"(?<![\w/])\d\d/\d\d/(?:19|20)\d\d(?![\w/])"
+SLASH_DATE = r"(?<![\w/])\d{1,2}/\d{1,2}/(?:19|20)\d\d(?![\w/])"
 SOCIAL = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
+EXTENSION = r" ?(?:x|ext\.?) ?\d{1,5}"
+PHONE = rf"(?<![\w+])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}(?:{EXTENSION})?(?![\w-])"
+PLAIN_PHONE = r"(?<![\w.+-])[2-9]\d{9}(?![\w-]|\.\d)"
 PLUS_PHONE = r"(?<![\w+])\+\d{1,3}(?:[ .-]?\d){7,12}(?!\w)"
 # Unbroken, or in the groups printed on cards. A group of three or four digits after 4-4-4-4 may belong
 # to the card or be a number beside it, which the checksum tells.
@@ -32,13 +42,17 @@ CARD = rf"(?<![\w-])(?:\d{{13,19}}|{_FOURS}(?:{_BESIDE})?|\d{{4}}[ -]\d{{6}}[ -]
 PATTERNS = {
     "email": EMAIL,
     "ip": IP,
+    "ip6": IP6,
+    "iban": IBAN,
     "iso_date": ISO_DATE,
-    "day_first_date": DAY_FIRST,
+    "slash_date": SLASH_DATE,
     "social_security": SOCIAL,
-    "phone": f"{PHONE}|{PLUS_PHONE}",
+    "phone": f"{PHONE}|{PLUS_PHONE}|{PLAIN_PHONE}",
     "card": CARD,
 }
 ANY = "|".join(PATTERNS.values())
+# First and last character of each alphabet within which characters are permuted.
+ALPHABETS = ("09", "az", "AZ", "àö", "ÀÖ", "øÿ", "ØÞ", "ая", "АЯ", "αω")
 
 
 def feistel(values: Column, sizes: Column, key: str) -> Column:
@@ -66,14 +80,22 @@ def feistel(values: Column, sizes: Column, key: str) -> Column:
 
 
 def _characters(part: Column, key: str) -> Column:
-    """Digits become digits and letters letters of the same case; other characters stay."""
-    first = lambda c: F.when(c.between("0", "9"), 48).when(c.between("a", "z"), 97).when(c.between("A", "Z"), 65)
-    size = lambda c: F.when(c.between("0", "9"), 10).when(c.between("a", "z") | c.between("A", "Z"), 26).otherwise(1)
+    """Digits become digits and letters letters of the same alphabet and case; other characters stay."""
+
+    def by_alphabet(c: Column, value: Callable[[str], int]) -> Column:
+        found = F.lit(None).cast("int")
+        for ends in reversed(ALPHABETS):
+            found = F.when(c.between(*ends), value(ends)).otherwise(found)
+        return found
+
+    first = lambda c: by_alphabet(c, lambda ends: ord(ends[0]))
+    size = lambda c: F.coalesce(by_alphabet(c, lambda ends: ord(ends[1]) - ord(ends[0]) + 1), F.lit(1))
+    character = lambda n: F.decode(F.unhex(F.lpad(F.hex(n), 4, "0")), "UTF-16BE")
 
     def permuted(chars: Column) -> Column:
         values = F.transform(chars, lambda c: F.coalesce(F.ascii(c) - first(c), F.lit(0)))
         new = feistel(values, F.transform(chars, size), key)
-        return F.array_join(F.zip_with(chars, new, lambda c, v: F.coalesce(F.char(first(c) + v), c)), "")
+        return F.array_join(F.zip_with(chars, new, lambda c, v: F.coalesce(character(first(c) + v), c)), "")
 
     return bind(F.split(part, ""), permuted)
 
@@ -89,6 +111,35 @@ def _ip(value: Column, key: str) -> Column:
     return F.array_join(feistel(parts, F.array_repeat(F.lit(256), 4), key).cast("array<string>"), ".")
 
 
+def _ip6(value: Column, key: str) -> Column:
+    """Each hexadecimal digit becomes another; colons stay."""
+    digits = F.split(F.lower(value), "")
+    numbers = F.transform(digits, lambda c: F.coalesce(F.conv(F.when(c != ":", c), 16, 10).cast("bigint"), F.lit(0)))
+    new = feistel(numbers, F.transform(digits, lambda c: F.when(c == ":", 1).otherwise(16)), key)
+    return F.array_join(F.zip_with(digits, new, lambda c, v: F.when(c == ":", c).otherwise(F.lower(F.hex(v)))), "")
+
+
+def _rest_of_97(number: Column) -> Column:
+    """What is left of an account number after division by 97, where A to Z stand for 10 to 35."""
+    digit = lambda c: F.conv(c, 36, 10).cast("int")
+    step = lambda rest, c: (rest * F.when(c.between("0", "9"), 10).otherwise(100) + digit(c)) % 97
+    return F.aggregate(F.split(number, ""), F.lit(0), step)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The country stays, the account is permuted and gets its own check digits; NULL if the value's
+    own are wrong."""
+
+    def renewed(plain: Column) -> Column:
+        country, account = F.left(plain, F.lit(2)), F.substr(plain, F.lit(5))
+        check = lambda new: F.lpad((98 - _rest_of_97(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+        right = _rest_of_97(F.concat(account, F.left(plain, F.lit(4)))) == 1
+        return F.when(right, bind(_characters(account, key), lambda new: F.concat(country, check(new), new)))
+
+    new = bind(F.replace(value, F.lit(" ")), renewed)
+    return F.when(value.contains(" "), F.rtrim(F.regexp_replace(new, "(.{4})", "$1 "))).otherwise(new)
+
+
 def _date(value: Column, key: str, layout: str) -> Column:
     """Another day of 1900 to 2099; NULL if the calendar has no such day."""
     day = F.date_diff(F.try_to_timestamp(value, F.lit(layout)).cast("date"), F.lit(FIRST_DAY).cast("date"))
@@ -97,6 +148,12 @@ def _date(value: Column, key: str, layout: str) -> Column:
     return F.when(day.isNotNull(), F.date_format(moved, layout))
 
 
+def _slash_date(value: Column, key: str) -> Column:
+    """Read with the day first, or else with the month first; two digits each if the value has them."""
+    new = F.coalesce(_date(value, key, "d/M/yyyy"), _date(value, key, "M/d/yyyy"))
+    return F.when(value.rlike(r"^\d\d/\d\d/"), F.regexp_replace(new, r"(?<!\d)(\d)(?=/)", "0$1")).otherwise(new)
+
+
 def _social(value: Column, key: str) -> Column:
     """Area 001 to 899 without 666, group 01 to 99, serial 0001 to 9999."""
     area, group, serial = (F.split_part(value, F.lit("-"), F.lit(i)).cast("int") for i in (1, 2, 3))
@@ -115,10 +172,13 @@ def _laid_out(digits: Column, layout: Column) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays; separators take no part, so each way to write a number is linked."""
+    """The country code stays; separators take no part, so each way to write a number is linked, with
+    an extension or without."""
     code = F.regexp_extract(value, r"^\+\d{1,3}(?!\d)", 0)
-    rest = F.substr(value, F.char_length(code) + 1)
-    return F.concat(code, _laid_out(_characters(F.regexp_replace(rest, r"\D", ""), key), rest))
+    extension = F.regexp_extract(value, f"{EXTENSION}$", 0)
+    rest = F.substr(value, F.char_length(code) + 1, F.char_length(value) - F.char_length(code) - F.char_length(extension))
+    moved = lambda part: _laid_out(_characters(F.regexp_replace(part, r"\D", ""), key), part)
+    return F.concat(code, moved(rest), F.when(extension != "", moved(extension)).otherwise(""))
 
 
 def _checksum_right(digits: Column) -> Column:
@@ -171,8 +231,10 @@ def _pseudonym(value: Column, key: str, before: Column, after: Column) -> Column
     makers = {
         "email": _email,
         "ip": _ip,
+        "ip6": _ip6,
+        "iban": _iban,
         "iso_date": lambda v, k: _date(v, k, "yyyy-MM-dd"),
-        "day_first_date": lambda v, k: _date(v, k, "dd/MM/yyyy"),
+        "slash_date": _slash_date,
         "social_security": _social,
         "phone": _phone,
         "card": _card,
@@ -190,9 +252,11 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``row`` (the input's columns), ``text`` with pseudonyms, and ``found``: their kinds and
     pseudonyms in text order.
 
-    Emails, IPv4 addresses, dates of 1900 to 2099, social security numbers, phone numbers and
-    payment cards count. What only looks like one (a wrong checksum, a 30 February) stays as it is.
-    NULL text stays NULL with nothing found. Whoever holds ``key`` can compute the pseudonym of a
+    Emails, IP addresses, dates of 1900 to 2099, social security numbers, phone numbers, payment cards
+    and international bank account numbers count. Ten digits in one run are a phone number unless they
+    begin with 0 or 1. What only looks like a value (a wrong checksum, a 30 February) stays as it is.
+    NULL text stays NULL with nothing found; texts may have any length, repeated rows are replaced
+    alike and an empty table gives no rows. Whoever holds ``key`` can compute the pseudonym of a
     value, so keep it as secret as the texts; the same key links runs.
     """
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
