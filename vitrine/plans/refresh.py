@@ -81,10 +81,15 @@ def refresh_warehouse(
     calendar: Calendar | None = None,
 ) -> Warehouse:
     """The warehouse a rebuild from ``old_staging`` plus ``new_staging`` would give, reusing the
-    fact rows of ``old`` that the new exports do not touch."""
+    fact rows of ``old`` that the new exports do not touch.
+
+    Another calendar than the old one lets other days into the facts, so everything is then rebuilt.
+    """
     spark = old.fact_sales.sparkSession
     calendar = calendar or old.calendar
     full = union_staging(old_staging, new_staging)
+    if calendar != old.calendar:
+        return wh.build_warehouse(spark, full, calendar)
     touched = touched_keys(full, new_staging)
 
     context = wh.written(wh.order_context(full.orders, full.customers), "order-context")
@@ -112,15 +117,7 @@ def refresh_warehouse(
         .drop("product_id", "seller_id")
     )
     kept_sales = _remap(kept_sales, {"customer_key": customer_map, "product_key": product_map, "seller_key": seller_map})
-    items = full.order_items
-    touched_items = (
-        items.join(touched.orders, "order_id", "left_semi")
-        .unionByName(items.join(touched.products, "product_id", "left_semi"))
-        .unionByName(items.join(touched.sellers, "seller_id", "left_semi"))
-    )
-    # An item touched on several counts must be recomputed once: keep each staged row once by
-    # counting how often it was selected against how often it is staged.
-    touched_items = _once(items, touched_items)
+    touched_items = _touched_items(full.order_items, touched)
     recomputed_sales = wh.fact_sales(
         Staging(**{**full.tables(), "order_items": touched_items}), customers, products, sellers, dates, context
     ).drop("sale_key")
@@ -142,9 +139,12 @@ def refresh_warehouse(
     return Warehouse(dates, customers, products, sellers, sales, payments, calendar)
 
 
-def _once(all_rows: DataFrame, selected: DataFrame) -> DataFrame:
-    """Rows of ``all_rows`` that appear in ``selected``, each with its multiplicity in ``all_rows``."""
-    cols = all_rows.columns
-    picked = selected.select(*cols).distinct()
-    cond = [all_rows[c].eqNullSafe(picked[c]) for c in cols]
-    return all_rows.join(picked, cond, "left_semi")
+def _touched_items(items: DataFrame, touched: Touched) -> DataFrame:
+    """Every staged item, repeats included, whose order, product or seller is touched."""
+    columns, marks = items.columns, []
+    for keys in (touched.orders, touched.products, touched.sellers):
+        (key,) = keys.columns
+        marks.append(F.col(f"touched_{key}").isNotNull())
+        keys = keys.withColumnRenamed(key, f"touched_{key}")
+        items = items.join(keys, items[key] == keys[f"touched_{key}"], "left")
+    return items.where(marks[0] | marks[1] | marks[2]).select(*columns)
