@@ -155,3 +155,12 @@ def test_alignment_equals_brute_force(spark, rows, nothing, monkeypatch, pairs_a
     found = alignment.align_documents(table, aligner).orderBy("row.doc_id").collect()
     assert [tuple(r)[1:] for r in found] == _aligned(texts)
     assert alignment.align_documents(nothing, aligner).count() == 0
+
+
+def test_sampled_shingles_take_half_the_width(spark):
+    from vitrine.llm.near_duplicates import described_sets
+
+    docs = spark.createDataFrame([("one two three four five",)], "text string")
+    found = docs.select(described_sets(docs["text"], 3).alias("set")).select("set.*")
+    assert dict(found.dtypes)["shingles"] == "array<int>"
+    assert found.first()["n"] == 3

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.components import components
 from vitrine.llm.shingles import mix, shingle_set
+from vitrine.operators import broadcast_if_small
 from vitrine.session import stored
 
 LAST_ID = (1 << 63) - 1
@@ -40,16 +41,17 @@ def _fingerprint(shingles: np.ndarray) -> int | None:
 
 def described_sets(text: Column, size: int) -> Column:
     """``n`` shingles, a fingerprint ``set_id`` (NULL if there are none) and, as ``shingles``, those in
-    the lowest quarter of the hash order."""
+    the lowest quarter of the hash order, by the first 32 bits in which they differ."""
 
-    @F.arrow_udf("n bigint, set_id bigint, shingles array<bigint>")
+    @F.arrow_udf("n bigint, set_id bigint, shingles array<int>")
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             sets = [shingle_set(t.as_py(), size) for t in texts]
             ids = [_fingerprint(s) for s in sets]
             kept = [s[: np.searchsorted(s, np.uint64(1 << (64 - SAMPLE_BITS)))] for s in sets]
             ends = np.cumsum([0, *map(len, kept)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.uint64), *kept]).view(np.int64)))
+            short = np.concatenate([np.empty(0, np.uint64), *kept]) >> np.uint64(32 - SAMPLE_BITS)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(short.astype(np.uint32).view(np.int32)))
             counts = pa.array([len(s) for s in sets], pa.int64())
             yield pa.StructArray.from_arrays([counts, pa.array(ids, pa.int64()), lists], ["n", "set_id", "shingles"])
 
@@ -93,12 +95,16 @@ def _may_differ(percent: int) -> Column:
 
 
 def _suspects(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets whose lowest shingles nearly all stand in other sets."""
-    placed = sets.select("set_id", F.explode("shingles").alias("h"))
+    """Sets whose lowest shingles nearly all stand in other sets.
+
+    Shingles that share 32 bits, and sets that share an owner, count as one here. Either can only add
+    suspects, and the shuffled rows stay half as wide as with whole hashes.
+    """
+    placed = sets.select("owner", F.explode("shingles").alias("h"))
     common = placed.groupBy("h").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("h")
-    hits = placed.join(common, "h").groupBy("set_id").agg(F.count(F.lit(1)).alias("hits"))
-    needed = F.size("shingles") - _may_differ(percent)
-    return sets.join(hits, "set_id", "left").where(F.coalesce("hits", F.lit(0)) >= needed).select("set_id", "owner")
+    hits = placed.join(common, "h").groupBy("owner").agg(F.count(F.lit(1)).alias("hits"))
+    needed = sets.select("set_id", "owner", (F.size("shingles") - _may_differ(percent)).alias("needed"))
+    return needed.join(hits, "owner", "left").where(F.coalesce("hits", F.lit(0)) >= F.col("needed")).select("set_id", "owner")
 
 
 def _with_rarity(sets: DataFrame, percent: int) -> DataFrame:
@@ -192,12 +198,19 @@ def group_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = stored(found, "shingle-sets")
     documents = found.select("owner", "n", "set_id")
     first = stored(documents.where("n > 0").groupBy("set_id").agg(F.min("owner").alias("owner")), "first-documents")
+    # Copies are stored by themselves: being few as a rule, they are broadcast, and no set is shuffled.
+    copies = documents.join(first.withColumnRenamed("owner", "least"), "set_id").where("owner > least")
+    copies = stored(copies.select("set_id", "owner").distinct(), "copies")
     # The most similar set that differs has one shingle more.
-    sets = found.where(100 * F.col("n") >= percent * (F.col("n") + 1)).join(first, ["set_id", "owner"])
+    sets = found.where(100 * F.col("n") >= percent * (F.col("n") + 1)).join(
+        broadcast_if_small(copies), ["set_id", "owner"], "left_anti"
+    )
     suspects = stored(_suspects(sets, percent), "suspects")
     texts = docs.select(owner, docs[text].alias("text")).where(_probably_in(suspects, "owner")(F.col("owner")))
     whole = texts.join(suspects, "owner").select("set_id", whole_sets(F.col("text"), F.col("set_id"), size).alias("shingles"))
-    whole = stored(whole, "whole-sets").where("shingles is not null").dropDuplicates(["set_id"])
+    whole = stored(whole, "whole-sets").where("shingles is not null")
+    if not whole.groupBy("set_id").count().where("count > 1").isEmpty():  # several rows share an id and a text
+        whole = whole.dropDuplicates(["set_id"])
     sets = stored(_with_rarity(whole.withColumn("n", F.size("shingles")), percent), "shared-shingles")
     clusters = sets.select("set_id", F.lit(0).cast("bigint").alias("cluster"))
     for order in range(RARE_ORDERS):
