@@ -24,3 +24,15 @@ def test_matches_reference_sql(spark, name, which, request):
     job, query = CASES[name]
     n = assert_same(job(spark, folder), duck(folder), query)
     assert n > 0
+
+
+def test_a_report_on_payments_builds_no_sales(spark, monkeypatch):
+    from tests.golden import staging_from_rows
+    from vitrine.plans import reports, warehouse
+
+    def unwanted(*args):
+        raise AssertionError("sales were built")
+
+    monkeypatch.setattr(warehouse, "fact_sales", unwanted)
+    w = warehouse.build_warehouse(spark, staging_from_rows(spark))
+    assert reports.payments_by_installments(w).count() > 0
