@@ -197,12 +197,11 @@ def audit_fact_load(stg: Staging, w: Warehouse, calendar: Calendar | None = None
 
     def account(name: str, rows: DataFrame, reason: Column, fact: DataFrame) -> DataFrame:
         counted = rows.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("n_rows"))
+        # Loaded rows also count against the stored ones; what remains are the extra rows.
+        spent = F.when(F.col("reason") == "loaded", F.struct(F.lit("extra").alias("reason"), (-F.col("n_rows")).alias("n_rows")))
+        entries = F.array_compact(F.array(F.struct("reason", "n_rows"), spent))
         stored_rows = fact.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("extra").alias("reason"), "n_rows")
-        both = counted.unionByName(stored_rows)
-        # One row per reason: the window holds a handful of rows.
-        loaded = F.sum(F.when(F.col("reason") == "loaded", F.col("n_rows"))).over(Window.partitionBy(F.lit(1)))
-        extra = F.col("n_rows") - F.coalesce(loaded, F.lit(0))
-        both = both.withColumn("n_rows", F.when(F.col("reason") == "extra", extra).otherwise(F.col("n_rows")))
+        both = counted.select(F.inline(entries)).unionByName(stored_rows).groupBy("reason").agg(F.sum("n_rows").alias("n_rows"))
         return both.where("n_rows > 0").select(F.lit(name).alias("fact_name"), "reason", "n_rows")
 
     return account("fact_sales", items, item_reason, w.fact_sales).unionByName(
