@@ -36,3 +36,10 @@ def test_a_report_on_payments_builds_no_sales(spark, monkeypatch):
     monkeypatch.setattr(warehouse, "fact_sales", unwanted)
     w = warehouse.build_warehouse(spark, staging_from_rows(spark))
     assert reports.payments_by_installments(w).count() > 0
+
+
+def test_paired_orders_keep_only_what_the_tables_need(spark, sf0001):
+    stg = wh.read_staging(spark, sf0001)
+    pairs = wh.build_warehouse(spark, stg).orders_with_buyers
+    assert "customer_id" not in pairs.columns
+    assert pairs.count() == wh.order_context(stg.orders, stg.customers).count()

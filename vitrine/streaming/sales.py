@@ -7,42 +7,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions import strict_decimal
-from vitrine.plans.warehouse import Staging, Warehouse, order_context
-from vitrine.session import scratch_path
+from vitrine.plans.warehouse import Staging, Warehouse, order_context, written
 from vitrine.sources.files import exists, list_dirs
 
 VERSION = "version"
 
 
-def _written(df: DataFrame, label: str) -> DataFrame:
-    """Write a static side once, so micro-batches read it instead of recomputing its joins."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+Sides = tuple[DataFrame, DataFrame, DataFrame]
 
 
-def static_sides(stg: Staging, w: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+def static_sides(stg: Staging, w: Warehouse, context: DataFrame | None = None) -> Sides:
     """The dated orders (order, purchase date; person in the customer dimension, date in the
-    calendar) and the product and seller ids of the dimensions, each written once."""
+    calendar) and the product and seller ids of the dimensions, each written once.
+
+    ``context`` may pass an already computed :func:`order_context` of the same tables.
+    """
+    ctx = context if context is not None else order_context(stg.orders, stg.customers)
     dated = (
-        order_context(stg.orders, stg.customers)
-        .select("order_id", "purchase_date", "customer_unique_id")
+        ctx.select("order_id", "purchase_date", "customer_unique_id")
         .join(w.dim_customer.select("customer_unique_id"), "customer_unique_id")
         # The calendar is bounded by its parameters, so it is broadcast.
         .join(F.broadcast(w.dim_date.select(F.col("date").alias("purchase_date"))), "purchase_date")
         .select("order_id", "purchase_date")
     )
     return (
-        _written(dated, "stream-dated-orders"),
-        _written(w.dim_product.select("product_id"), "stream-products"),
-        _written(w.dim_seller.select("seller_id"), "stream-sellers"),
+        written(dated, "stream-dated-orders"),
+        written(w.dim_product.select("product_id"), "stream-products"),
+        written(w.dim_seller.select("seller_id"), "stream-sellers"),
     )
 
 
-def daily_sales_rows(items: DataFrame, stg: Staging, w: Warehouse) -> DataFrame:
+def daily_sales_rows(items: DataFrame, stg: Staging, w: Warehouse, sides: Sides | None = None) -> DataFrame:
     """Streamed item rows resolved like fact_sales rows: order, buyer, person, calendar day,
     product and seller must all exist; repeats multiply as in the fact."""
-    dated, products, sellers = static_sides(stg, w)
+    dated, products, sellers = sides or static_sides(stg, w)
     return (
         items.select("order_id", "product_id", "seller_id", "price")
         .join(dated, "order_id")
@@ -59,6 +57,7 @@ def start_daily_sales(
     checkpoint: str,
     output: str,
     available_now: bool = True,
+    sides: Sides | None = None,
 ) -> StreamingQuery:
     """Keep per-day sales and item counts for streamed items in a written table at ``output``.
 
@@ -67,8 +66,11 @@ def start_daily_sales(
     table as a new version folder ``<output>/version=<batch id>``; readers take the newest
     finished version, so they never see a half-written table, and a batch replayed after a
     failure rewrites only its own version.
+
+    A restart on the same exports and warehouse may pass the :func:`static_sides` of an earlier start as
+    ``sides``, which are otherwise written anew.
     """
-    daily = daily_sales_rows(items, stg, w).groupBy("date").agg(
+    daily = daily_sales_rows(items, stg, w, sides).groupBy("date").agg(
         F.sum("price").cast("decimal(20,2)").alias("total_sales"), F.count(F.lit(1)).alias("n_items")
     )
 
