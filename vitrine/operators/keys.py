@@ -49,7 +49,7 @@ def add_surrogate_key(
     ranged = tied.repartitionByRange(partitions, *order) if partitions else tied.repartitionByRange(*order)
     tagged = ranged.sortWithinPartitions(*order).withColumn(_ROW, F.monotonically_increasing_id()).drop(_TIE)
     path = scratch_path(spark, f"keys-{name}")
-    tagged.write.parquet(path)
+    tagged.write.option("compression", "zstd").parquet(path)
     frozen = spark.read.parquet(path)
     part = F.shiftright(F.col(_ROW), _LOCAL_BITS)
     # At most one row per range partition.
