@@ -8,12 +8,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from tests.llm.test_corpus_operators import docs, nothing, rows
-from vitrine.llm import alignment, bin_slack, lexical
+from vitrine.llm import alignment, bin_slack, lexical, packing
 from vitrine.llm.bpe import BpeTokenizer
 
 FILES = os.environ["TOKENIZER_DIR"]
@@ -145,6 +146,16 @@ def _aligned(texts):
     ]
 
 
+def test_cut_texts_need_no_look_ahead():
+    with open(f"{FILES}/byte_bpe_50k.tiktoken", "rb") as file:
+        ranks = file.read()
+    whole, cut = (packing._encoding(ranks, p) for p in (packing.PATTERN, packing.PATTERN.replace(packing.LOOK_AHEAD, "")))
+    draw, signs = random.Random(3), "aB1 ' \n\n\t\r.,é\x85\xa0\u2003\u3000 \x1c\x1f\u200b'sll世"
+    texts = [None, "", *("".join(draw.choices(signs, k=draw.randint(1, 30))) for _ in range(5000))]
+    found = packing.encode_texts(cut, pa.array(texts))
+    assert [i.tolist() for i in found] == [whole.encode_ordinary(t or "") for t in texts]
+
+
 @pytest.mark.parametrize("pairs_at_once", [4_000_000, 150])
 def test_alignment_equals_brute_force(spark, rows, nothing, monkeypatch, pairs_at_once):
     monkeypatch.setattr(alignment, "PAIRS_AT_ONCE", pairs_at_once)

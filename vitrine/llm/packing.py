@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +81,26 @@ def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
 
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Only white space that runs on before a word needs the look-ahead. Texts are cut there instead, which
+# leaves a pattern that is matched faster.
+LOOK_AHEAD = r"|\s+(?!\S)"
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_SPACE = f"[{SPACE}][{SPACE}]"
+BEFORE_LAST_SPACE = re.compile(f"[{SPACE}]+(?=[{SPACE}][^{SPACE}])")
+
+
+def encode_texts(encoding: tiktoken.Encoding, texts: pa.Array) -> Iterator[np.ndarray]:
+    """The ids that ``PATTERN`` gives for each text (none for NULL), from an encoding whose pattern is
+    ``PATTERN`` without its ``LOOK_AHEAD``."""
+    for text, runs_on in zip(texts, pc.match_substring_regex(texts, LONG_SPACE).to_pylist()):
+        text = text.as_py() or ""
+        if not runs_on:
+            yield encoding.encode_to_numpy(text, disallowed_special=())
+            continue
+        cuts = [0, *(m.end() for m in BEFORE_LAST_SPACE.finditer(text)), len(text)]
+        yield np.concatenate([encoding.encode_to_numpy(text[i:j], disallowed_special=()) for i, j in zip(cuts, cuts[1:])])
+
+
 PACKED = (
     "shard int, row int, ids binary, cu_seqlens array<int>, position_ids binary, "
     "doc_ids array<bigint>, doc_offsets array<int>"
@@ -139,9 +161,14 @@ def pack_documents(
 
     @F.arrow_udf("array<binary>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding, width = _encoding(shared.value, pattern), 2 * row_tokens
+        width = 2 * row_tokens
+        if pattern == PATTERN:
+            encode = partial(encode_texts, _encoding(shared.value, PATTERN.replace(LOOK_AHEAD, "")))
+        else:
+            encoding = _encoding(shared.value, pattern)
+            encode = lambda texts: (encoding.encode_to_numpy(t.as_py() or "", disallowed_special=()) for t in texts)
         for texts in batches:
-            ids = (encoding.encode_to_numpy(t.as_py() or "", disallowed_special=()).astype("<u2").tobytes() for t in texts)
+            ids = (i.astype("<u2").tobytes() for i in encode(texts))
             yield pa.array([[i[k : k + width] for k in range(0, len(i), width)] for i in ids], pa.list_(pa.binary()))
 
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
