@@ -146,6 +146,15 @@ def _aligned(texts):
     ]
 
 
+def test_texts_are_encoded_once_to_be_aligned(spark):
+    aligner = alignment.TokenAligner(spark, f"{FILES}/byte_bpe_50k.json", f"{FILES}/piece_bpe_32k.model")
+    table = spark.createDataFrame([(1, "two words"), (2, "two  more\n\nwords")], "doc_id int, text string")
+    found = alignment.align_documents(table, aligner)
+    assert found.inputFiles() and all("aligned-texts" in f for f in found.inputFiles())
+    aligner.id_bits = 32  # as for vocabularies of more than 65,536 ids
+    assert alignment.align_documents(table, aligner).exceptAll(found).count() == 0
+
+
 def test_cut_texts_need_no_look_ahead():
     with open(f"{FILES}/byte_bpe_50k.tiktoken", "rb") as file:
         ranks = file.read()

@@ -25,14 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.bpe import byte_alphabet, read_whole
-from vitrine.llm.packing import PATTERN
+from vitrine.llm.packing import LOOK_AHEAD, PATTERN, encode_texts
 from vitrine.session import stored
 
-BYTES_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 1 << 20
 HELD_PAIRS = 1 << 20
 PAIRS_AT_ONCE = 4_000_000
-MAX_REMEMBERED = 192 << 20
+MAX_REMEMBERED = 64 << 20
 ENTRY_BYTES = 250
+LINKS = {16: np.dtype("<u4"), 32: np.dtype("<i8")}  # by the bits of one id
 SPACE = "▁"
 NEXT_WORD = re.compile(r"(?<=\S) ")
 
@@ -47,7 +48,7 @@ def byte_encoding(byte_json: str) -> tiktoken.Encoding:
         raise ValueError("the ids of this vocabulary do not follow its order of joins")
     single = {c: model["vocab"][c] for c in alphabet}
     ranks = {bytes(alphabet[c] for c in t): i for t, i in {**single, **dict(zip(joined, ids))}.items()}
-    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=PATTERN.replace(LOOK_AHEAD, ""), mergeable_ranks=ranks, special_tokens={})
 
 
 class TokenizerPair:
@@ -97,7 +98,8 @@ class TokenizerPair:
         found = [[] if None in words else words for words in found]
         second = [np.frombuffer(b"".join(words), np.int32) for words in found]
         nothing = np.empty(0, np.int32)
-        first = [self.first.encode_to_numpy(f" {t}", disallowed_special=()).astype(np.int32) if words else nothing for t, words in zip(texts, found)]
+        spaced = pa.array([f" {t}" if words else None for t, words in zip(texts, found)], pa.string())
+        first = [ids.astype(np.int32) for ids in encode_texts(self.first, spaced)]
         ends = [pa.array(np.cumsum([0, *map(len, side)]).astype(np.int32)) for side in (first, second)]
         lists = [pa.ListArray.from_arrays(e, pa.array(np.concatenate([nothing, *side]))) for e, side in zip(ends, (first, second))]
         return lists[0], lists[1]
@@ -153,9 +155,20 @@ def _portions(texts: pa.Array) -> Iterator[list[str | None]]:
         yield held
 
 
+def _codes(links: pa.Array, link: np.dtype) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The links of a batch in portions of bounded size, each with the bounds of its documents."""
+    ends = np.cumsum([0, *pc.binary_length(links).to_pylist()])
+    low = 0
+    while low < len(links):
+        high = max(low + 1, int(np.searchsorted(ends, ends[low] + BYTES_AT_ONCE, "right")) - 1)
+        codes = np.frombuffer(b"".join(links[low:high].to_pylist()), link).astype(np.int64)
+        yield codes, (ends[low : high + 1] - ends[low]) // link.itemsize
+        low = high
+
+
 def _counted(tables: list[pa.Table]) -> pa.Table:
-    sums = pa.concat_tables(tables).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")])
-    return sums.select(["a", "b", "n_sum"]).rename_columns(["a", "b", "n"])
+    sums = pa.concat_tables(tables).group_by("pair", use_threads=False).aggregate([("n", "sum")])
+    return sums.select(["pair", "n_sum"]).rename_columns(["pair", "n"])
 
 
 class TokenAligner:
@@ -163,19 +176,48 @@ class TokenAligner:
 
     def __init__(self, spark: SparkSession, byte_json: str, piece_model: str):
         # A few megabytes at most, whatever the size of the corpus.
-        self.shared = spark.sparkContext.broadcast((read_whole(spark, byte_json).decode(), read_whole(spark, piece_model)))
+        files = read_whole(spark, byte_json).decode(), read_whole(spark, piece_model)
+        self.shared = spark.sparkContext.broadcast(files)
+        ids = max(*json.loads(files[0])["model"]["vocab"].values(), sentencepiece.SentencePieceProcessor(model_proto=files[1]).get_piece_size())
+        self.id_bits = 16 if ids < 1 << 16 else 32
+
+    def align(self, text: Column) -> Column:
+        """``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups`` (a digest) and ``links``: the ids of every
+        link as little-endian numbers, that of the first tokenizer in the upper half."""
+        shared, bits, link = self.shared, self.id_bits, LINKS[self.id_bits]
+        names = ["n_a", "n_b", "n_groups", "n_links"]
+
+        @F.arrow_udf(", ".join(f"{n} bigint" for n in names) + ", groups string, links binary")
+        def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            pair = _pair(*shared.value)
+            for batch in batches:
+                parts = []
+                for texts in _portions(batch):
+                    first, second = pair.encode(texts)
+                    links = pair.links(first, second)
+                    edges = np.searchsorted(links["doc"].to_numpy(), np.arange(len(texts) + 1))
+                    common = np.concatenate([[0], np.cumsum(links["a_ends"].to_numpy() & links["b_ends"].to_numpy())])
+                    sums = [np.diff(first.offsets), np.diff(second.offsets), np.diff(common[edges]), np.diff(edges)]
+                    codes = links["a"].to_numpy().astype(link) << bits | links["b"].to_numpy().astype(link)
+                    held = pa.array([codes[i:j].tobytes() for i, j in zip(edges, edges[1:])], pa.binary())
+                    arrays = [*(pa.array(s.astype(np.int64)) for s in sums), pa.array(pair.digests(links, len(texts)), pa.string()), held]
+                    parts.append(pa.StructArray.from_arrays(arrays, [*names, "groups", "links"]))
+                types = [*[(c, pa.int64()) for c in names], ("groups", pa.string()), ("links", pa.binary())]
+                yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct(types))
+
+        return aligned(text)
 
-    def count_pairs(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """How many links of the whole corpus hold each id ``a`` of the first and ``b`` of the second
-        tokenizer, as ``n``, and whether that is the highest count of ``b``."""
-        shared = self.shared
+    def count_pairs(self, links: DataFrame) -> DataFrame:
+        """How many of the ``links`` of the whole corpus hold each ``pair`` of ids, as ``n``, and whether that is
+        the highest count of its second id."""
+
+        link = LINKS[self.id_bits]
 
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pair, held, rows = _pair(*shared.value), [], 0
+            held, rows = [], 0
             for batch in batches:
-                for texts in _portions(batch["text"]):
-                    links = pair.links(*pair.encode(texts)).select(["a", "b"])
-                    held.append(links.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")]).rename_columns(["a", "b", "n"]))
+                for codes, _ in _codes(batch["links"], link):
+                    held.append(pa.table(dict(zip(("pair", "n"), np.unique(codes, return_counts=True)))))
                     rows += held[-1].num_rows
                     if rows > HELD_PAIRS:
                         held = [_counted(held)]
@@ -186,44 +228,34 @@ class TokenAligner:
             if held:
                 yield from _counted(held).to_batches()
 
-        parts = docs.select(docs[text].alias("text")).mapInArrow(partial, "a int, b int, n bigint")
-        pairs = stored(parts.groupBy("a", "b").agg(F.sum("n").alias("n")), "token-pairs")
+        parts = links.select("links").mapInArrow(partial, "pair bigint, n bigint")
+        pairs = stored(parts.groupBy("pair").agg(F.sum("n").alias("n")), "token-pairs")
+        second = F.col("pair").bitwiseAND((1 << self.id_bits) - 1)
         # At most one row per id of the second tokenizer.
-        highest = pairs.groupBy("b").agg(F.max("n").alias("highest"))
-        return pairs.join(highest, "b").select("a", "b", "n", (F.col("n") == F.col("highest")).alias("best"))
-
-    def describe(self, text: Column, pairs: DataFrame) -> Column:
-        """``n_a``, ``n_b``, ``n_groups``, ``n_links``, ``groups`` (a digest) and, over the links whose ids
-        are among ``pairs``, ``n_best`` and ``count_sum``. ``pairs`` is sent to every task."""
-        table = pairs.toArrow()
-        keys = table["a"].to_numpy().astype(np.int64) << 32 | table["b"].to_numpy()
-        order = np.argsort(keys)
-        counts = pairs.sparkSession.sparkContext.broadcast((keys[order], table["n"].to_numpy()[order], table["best"].to_numpy()[order]))
-        shared = self.shared
-        names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-
-        @F.arrow_udf(", ".join(f"{n} bigint" for n in names) + ", groups string")
-        def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pair, (keys, n, best) = _pair(*shared.value), counts.value
+        highest = pairs.groupBy(second.alias("b")).agg(F.max("n").alias("highest"))
+        return pairs.join(highest, second == F.col("b")).select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
+
+    def sum_counts(self, links: Column, pairs: DataFrame) -> Column:
+        """``n_best`` and ``count_sum`` over the links whose ids are among ``pairs``, which is sent to every task."""
+        table = pairs.toArrow().sort_by("pair")
+        counts = pairs.sparkSession.sparkContext.broadcast(tuple(table[c].to_numpy() for c in ("pair", "n", "best")))
+
+        link = LINKS[self.id_bits]
+
+        @F.arrow_udf("n_best bigint, count_sum bigint")
+        def summed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            keys, n, best = counts.value
             for batch in batches:
-                parts = []
-                for texts in _portions(batch):
-                    first, second = pair.encode(texts)
-                    links = pair.links(first, second)
-                    found = pc.dictionary_encode(pa.array(links["a"].to_numpy().astype(np.int64) << 32 | links["b"].to_numpy()))
-                    wanted, which = found.dictionary.to_numpy(), found.indices.to_numpy()
-                    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-                    hit = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
-                    value, is_best = (np.where(hit, c[at], 0) if len(keys) else np.zeros(len(wanted), np.int64) for c in (n, best))
-                    edges = np.searchsorted(links["doc"].to_numpy(), np.arange(len(texts) + 1))
-                    running = lambda x: np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.int64)])[edges])
-                    common = links["a_ends"].to_numpy() & links["b_ends"].to_numpy()
-                    sums = [np.diff(first.offsets), np.diff(second.offsets), running(common), np.diff(edges), running(is_best[which]), running(value[which])]
-                    arrays = [pa.array(s.astype(np.int64)) for s in sums]
-                    parts.append(pa.StructArray.from_arrays([*arrays, pa.array(pair.digests(links, len(texts)), pa.string())], [*names, "groups"]))
-                yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([*[(c, pa.int64()) for c in names], ("groups", pa.string())]))
+                sums = [np.zeros((2, 0), np.int64)]
+                for codes, edges in _codes(batch, link):
+                    found, which = np.unique(codes, return_inverse=True)
+                    at = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
+                    hit = keys[at] == found if len(keys) else np.zeros(len(found), bool)
+                    values = [np.where(hit, c[at], 0) if len(keys) else np.zeros(len(found), np.int64) for c in (best, n)]
+                    sums.append(np.array([np.diff(np.concatenate([[0], np.cumsum(v[which], dtype=np.int64)])[edges]) for v in values]))
+                yield pa.StructArray.from_arrays([pa.array(s) for s in np.concatenate(sums, axis=1)], ["n_best", "count_sum"])
 
-        return described(text)
+        return summed(links)
 
 
 def align_documents(docs: DataFrame, aligner: TokenAligner, text: str = "text") -> DataFrame:
@@ -236,16 +268,15 @@ def align_documents(docs: DataFrame, aligner: TokenAligner, text: str = "text")
 
     NULL and empty texts, and texts whose bytes either tokenizer changes, have no tokens: zeros and an
     empty digest. Repeated documents count each. Long texts are aligned whole. An empty table gives no
-    rows. Pairs of ids go to the tasks in blocks of about four million, with one pass over the texts each.
+    rows. Texts are encoded once and their links stored. Pairs of ids go to the tasks in blocks of about
+    four million, with one pass over the links each.
     """
-    pairs = stored(aligner.count_pairs(docs, text), "token-pair-counts")
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    out = stored(docs.select(row, aligner.align(docs[text]).alias("aligned")).select("row", "aligned.*"), "aligned-texts")
+    pairs = stored(aligner.count_pairs(out), "token-pair-counts")
     blocks = max(1, -(-pairs.count() // PAIRS_AT_ONCE))
-    out = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    parts = []
-    for block in range(blocks):
-        here = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(blocks)) == block)
-        parts.append(f"part{block}")
-        out = out.withColumn(parts[-1], aligner.describe(F.col("row")[text], here))
+    parts = [f"part{block}" for block in range(blocks)]
+    for block, part in enumerate(parts):
+        out = out.withColumn(part, aligner.sum_counts(F.col("links"), pairs.where(F.pmod(F.xxhash64("pair"), F.lit(blocks)) == block)))
     total = lambda name: sum((F.col(p)[name] for p in parts[1:]), F.col(parts[0])[name]).alias(name)
-    own = [F.col(parts[0])[c].alias(c) for c in ("n_a", "n_b", "n_groups", "n_links")]
-    return out.select("row", *own, total("n_best"), total("count_sum"), F.col(parts[0])["groups"].alias("groups"))
+    return out.select("row", "n_a", "n_b", "n_groups", "n_links", total("n_best"), total("count_sum"), "groups")
