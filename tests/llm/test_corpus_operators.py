@@ -178,6 +178,14 @@ def test_special_tokens_in_texts_keep_their_ids():
         assert encoder.decode(np.array(ids)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoder_remembers_less_than_100_mib():
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json") as file:
+        encoder = ChunkEncoder(file.read())
+    for start in range(0, 560_000, 20_000):  # numbers in base 16 stand for words never met before
+        encoder.encode(" ".join(f"{n:05x}" for n in range(start, start + 20_000)))
+        assert encoder.word_bytes + encoder.chunk_bytes < 100 << 20
+
+
 def test_mix_comes_near_its_targets(docs, nothing):
     sizes = mixing.document_sizes(docs)
     first, again = (mixing.mix_counts(sizes.drop("row")).collect() for _ in range(2))

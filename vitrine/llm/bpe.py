@@ -23,8 +23,8 @@ from tokenizers import Tokenizer
 
 MEAN_CHUNK = 512
 HASH_BYTES = 16
-MAX_WORD_BYTES = 160 << 20
-MAX_CHUNK_BYTES = 64 << 20
+MAX_WORD_BYTES = 64 << 20
+MAX_CHUNK_BYTES = 32 << 20
 ENTRY_BYTES = 180  # what Python adds to the texts and ids of one remembered entry
 ROWS_AT_ONCE = 500
 # Words of Latin-1 letters, digits and ASCII signs but the apostrophe, and the runs they are cut into.
