@@ -68,11 +68,31 @@ def test_single_line_tables_split_into_parallel_reads(spark, folder):
         df = read_csv_raw(spark, path, SELLERS)
         assert df.rdd.getNumPartitions() > 1
         assert df.count() == 20000
-        assert read_csv_raw(spark, path, STAGING_TABLES["order_reviews"].__class__("x", (("seller_id", 50), ("seller_city", 50)), True)).rdd.getNumPartitions() == 1
+        assert read_csv_raw(spark, path, STAGING_TABLES["order_reviews"].__class__("x", (("seller_id", 50), ("seller_city", 50)), True)).rdd.getNumPartitions() > 1
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.mark.parametrize("part", ["300", "4000"])
+def test_quoted_line_breaks_split_into_parallel_reads(spark, folder, part):
+    # Made-up cities of quotes, commas and line breaks, many of which cross from one part into the next.
+    bits = ["x", ",", '"', "\n", "\r\n", " ", "é", '"\n', "\n\n", '",']
+    cities = {f"s{i}": "".join(bits[(i * k + i // 7) % len(bits)] for k in range(1, 2 + i % 90)) for i in range(400)}
+    quoted = "".join('{},"{}"\n'.format(i, c.replace('"', '""')) for i, c in cities.items())
+    path = write(folder, "parts.csv", f'seller_id,seller_city\n{quoted}\nt1,5" pipe\nt2,"a\nb"')
+    settings = {"spark.sql.files.maxPartitionBytes": part, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        df = read_csv_raw(spark, path, SELLERS)
+        assert df.rdd.getNumPartitions() > 2
+        got = [(r.seller_id, r.seller_city) for r in df.collect()]
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sorted(got) == sorted([*cities.items(), ("t1", '5" pipe'), ("t2", "a\nb")])
+
+
 def test_unknown_column_and_long_row_fail(spark, folder):
     bad_header = write(folder, "a.csv", "seller_id,colour\ns1,red\n")
     with pytest.raises(LayoutError):

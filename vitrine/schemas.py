@@ -18,8 +18,8 @@ class TextTable:
 
     name: str
     columns: tuple[tuple[str, int | None], ...]
-    # Quoted values may hold line breaks. Such files cannot be split, so each is read by one
-    # task; tables without free text leave this off and are read in parallel splits.
+    # Free text whose quoted values may hold line breaks. Each file is looked at when it is read,
+    # so this only describes the table.
     multi_line: bool = False
 
     @property

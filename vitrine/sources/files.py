@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import is_iso_timestamp_text, missing_to_null, number
@@ -17,7 +17,20 @@ from vitrine.schemas import TextTable
 from vitrine.session import scratch_path, stored
 
 _MALFORMED = "__malformed_record"
-QUOTED = r'"(?:[^"]++|"")*+"'
+_RECORD_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _MALFORMED,
+    "multiLine": "true",
+    "lineSep": "\n",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# A quoted value up to its closing quote, any field with the comma after it, and a value still open at the end.
+_INSIDE = r'(?:[^"]++|"")*+'
+QUOTED = f'"{_INSIDE}"'
+_FIELD = rf'(?:{QUOTED}[^,]*+|[^",][^,]*+|),'
+_OPENS = rf'(?:{_FIELD})*+"{_INSIDE}\z'
 
 
 class LayoutError(ValueError):
@@ -103,6 +116,64 @@ def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     return not lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
+def _lines(spark: SparkSession, path: str, lf_records: bool) -> DataFrame:
+    """The file's lines, stored with their place: ``block`` is the part of the file they were read in, in which
+    ``line`` rises. ``from_out`` and ``from_in`` tell whether a quoted value is open where the line ends, had it
+    begun outside or inside one."""
+    text = spark.read.option("lineSep", "\n").text(path)
+    value = F.col("value") if lf_records else F.regexp_replace("value", r"\r\z", "")
+    lines = text.select(value.alias("value"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    quotes = F.contains("value", F.lit('"'))
+    return stored(
+        lines.withColumn("from_out", quotes & F.col("value").rlike(rf"\A{_OPENS}")).withColumn(
+            "from_in", ~quotes | F.col("value").rlike(rf'\A{_INSIDE}(?:\z|"[^,]*+,{_OPENS})')
+        ),
+        "raw-lines",
+    )
+
+
+def _records(spark: SparkSession, path: str, lf_records: bool) -> DataFrame:
+    """The data records of a CSV file as text, whose quoted values may hold line breaks.
+
+    The file is read in parts. Each part first tells how it ends for both ways in which it may begin, inside a
+    quoted value or outside. Followed through the file, these few rows, one a part, tell how each really begins.
+    """
+    lines = _lines(spark, path, lf_records)
+    by_line = Window.partitionBy("block").orderBy("line")
+    up_to = by_line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A line that ends alike either way settles the state; others keep it or, with an odd quote, turn it.
+    turns = F.count_if(F.col("from_out") & ~F.col("from_in")).over(up_to)
+    settling = F.when(F.col("from_out") == F.col("from_in"), F.struct(F.col("from_out").alias("open"), "turns"))
+    states = lines.withColumn("turns", turns).withColumn("last", F.last(settling, ignorenulls=True).over(up_to))
+    turned = (F.col("turns") - F.coalesce("last.turns", F.lit(0))) % 2 == 1
+    states = states.select("*", F.col("last.open").alias("settled"), turned.alias("turned")).drop("turns", "last")
+    states = states.withColumn("previous", F.lag(F.struct("settled", "turned")).over(by_line))
+
+    def open_before(at_start: Column) -> Column:
+        return F.coalesce("previous.settled", at_start) != F.coalesce("previous.turned", F.lit(False))
+
+    ends = [F.min(F.when(F.col("value") != "", F.col("line"))).alias("first_filled")]
+    for begun in (False, True):
+        ends.append(F.max_by(F.coalesce("settled", F.lit(begun)) != F.col("turned"), "line").alias(f"open_{begun}"))
+        ends.append(F.max(F.when(~open_before(F.lit(begun)), F.col("line"))).alias(f"record_{begun}"))
+    begins, is_open, record = [], False, None
+    parts = states.groupBy("block").agg(*ends).orderBy("block").collect()
+    for part in parts:
+        begins.append((part.block, is_open, record))
+        last_record, is_open = part[f"record_{is_open}"], part[f"open_{is_open}"]
+        record = record if last_record is None else last_record
+    header = next((part.first_filled for part in parts if part.first_filled is not None), None)
+
+    known = F.broadcast(spark.createDataFrame(begins, "block bigint, begins_open boolean, begun_record bigint"))
+    placed = states.join(known, "block").withColumn("inside", open_before(F.col("begins_open")))
+    start = F.last(F.when(~F.col("inside"), F.col("line")), ignorenulls=True).over(up_to)
+    placed = placed.withColumn("start", F.coalesce(start, "begun_record")).where(F.col("start") != F.lit(header))
+    whole = ~F.col("inside") & ~F.col("from_out")
+    pieces = placed.where(~whole).groupBy("start").agg(F.sort_array(F.collect_list(F.struct("line", "value"))).alias("lines"))
+    joined = pieces.select(F.array_join("lines.value", "\n").alias("record"))
+    return placed.where(whole & (F.col("value") != "")).select(F.col("value").alias("record")).unionByName(joined)
+
+
 def header_of(spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
     """Column names of the file's header line (a leading byte-order mark is dropped)."""
     return [c.lstrip("﻿") for c in _reader(spark, multi_line).csv(path).columns]
@@ -122,14 +193,14 @@ def read_csv_raw(
     are padded with NULL; a row with more fields than the header stops the job (``strict``), even
     if the surplus ones are empty, or loses its extra fields. So does a record that ends in CR LF where
     the header ends in LF, unless the reader is lenient and drops the CR. Each file of a list is bound by
-    its own header. A file is parsed as ``multi_line`` (one task per file) if the layout says so or a
-    quoted value in it holds a line break, unless the caller decides.
+    its own header. A file is parsed as ``multi_line`` if a quoted value in it holds a line break, unless the
+    caller decides. Several tasks read a large file either way.
     """
     if not isinstance(path, str):
         frames = [read_csv_raw(spark, p, layout, strict, multi_line) for p in path]
         return reduce(DataFrame.unionByName, frames)
     if multi_line is None:
-        multi_line = (layout is not None and layout.multi_line) or has_quoted_line_breaks(spark, path)
+        multi_line = has_quoted_line_breaks(spark, path)
     header = header_of(spark, path, multi_line)
     lf_records = records_end_with_lf(spark, path)
     names = layout.column_names if layout else header
@@ -140,7 +211,12 @@ def read_csv_raw(
     reader = _reader(spark, multi_line, lf_records).option("mode", "PERMISSIVE").option("enforceSchema", True)
     # A parser that skips unneeded columns would not notice surplus fields.
     reader = reader.option("columnPruning", False)
-    raw = reader.option("columnNameOfCorruptRecord", _MALFORMED).schema(schema).csv(path)
+    if multi_line:
+        # Inlined, so that a record is parsed once however many of its columns are used.
+        parsed = F.from_csv("record", F.lit(schema), _RECORD_OPTIONS)
+        raw = _records(spark, path, lf_records).select(F.inline(F.array(parsed)))
+    else:
+        raw = reader.option("columnNameOfCorruptRecord", _MALFORMED).schema(schema).csv(path)
     # Records are malformed when they have too few fields or too many; separators tell which.
     separators = F.regexp_count(F.regexp_replace(_MALFORMED, QUOTED, ""), F.lit(","))
     surplus = F.col(_MALFORMED).isNotNull() & (separators >= len(header))
